@@ -35,11 +35,16 @@ def fit_logreg(train: DataFrame, c: float = 1.0, weight_col: str | None = None,
     return lr.fit(train)
 
 
-def fit_svm(train: DataFrame, c: float = 1.0, weight_col: str | None = None, max_iter: int = 1000,
-            features: str = "features", label: str = "label"):
-    """Linear SVM (hinge loss) with the same C convention."""
+def fit_svm(train: DataFrame, c: float = 1.0, weight_col: str | None = None, max_iter: int = 100,
+            tol: float = 1e-6, features: str = "features", label: str = "label"):
+    """Linear SVM (hinge loss) with the same C convention.
+
+    The hinge loss is not smooth, so the quasi-Newton solver rarely meets a
+    tight tolerance and would spend every allowed iteration (one pass over
+    the data each); MLlib's defaults of 100 iterations and 1e-6 are kept.
+    """
     svm = LinearSVC(featuresCol=features, labelCol=label, regParam=1.0 / (c * _total_weight(train, weight_col)),
-                    standardization=False, maxIter=max_iter, tol=1e-8)
+                    standardization=False, maxIter=max_iter, tol=tol)
     if weight_col:
         svm.setWeightCol(weight_col)
     return svm.fit(train)

@@ -93,8 +93,8 @@ def train_calibrated_svm(spark: SparkSession, folder: str, c: float = 1.0, k: in
     train = cut_lineage(train.join(folds, "post_id"))
     val = cut_lineage(data.filter(F.col("split") == "val"))
     out = output or work_folder(spark, "train_calibrated_svm")
-    parts = []
-    for f in range(k):
+
+    def fold_model(f: int) -> DataFrame:
         fit_rows = _with_balanced_weights(train.filter(F.col("fold") != f))
         svm = models.fit_svm(fit_rows, c, "weight")
         platt = models.fit_platt(models.svm_margin(svm, train.filter(F.col("fold") == f)))
@@ -102,8 +102,12 @@ def train_calibrated_svm(spark: SparkSession, folder: str, c: float = 1.0, k: in
         platt.write().overwrite().save(f"{out}/calibrator_{f}")
         a, b = float(platt.coefficients[0]), float(platt.intercept)
         m = models.svm_margin(svm, val)
-        parts.append(m.select("post_id", "label", (1.0 / (1.0 + F.exp(-(F.lit(a) * F.col("margin") + F.lit(b)))))
-                              .alias("p")))
+        return m.select("post_id", "label", (1.0 / (1.0 + F.exp(-(F.lit(a) * F.col("margin") + F.lit(b)))))
+                        .alias("p"))
+
+    # The folds are independent; their fits run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=k) as pool:
+        parts = list(pool.map(fold_model, range(k)))
     allp = parts[0]
     for p in parts[1:]:
         allp = allp.unionByName(p)
