@@ -25,7 +25,7 @@ from tamiz.profile import DEFAULT_PROFILE, Profile
 MAX_INLINE_TERMS = 20_000
 # Above this many terms per category the count uses one higher-order function
 # instead of one expression per term, to keep generated code small.
-MAX_EXPANDED_TERMS = 300
+MAX_EXPANDED_TERMS = 24
 
 CATEGORIES = ("risk", "positive_safe", "negation_safe", "generic_safe")
 
