@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tamiz.functions.text import word_count
+from tamiz.functions.text import strip_text, word_count
 from tamiz.operators import metrics, scores
 from tamiz.plans.intake import POSTS_TEXT, prepared_posts, split_posts
+from tamiz.profile import DEFAULT_PROFILE, Profile
 from tamiz.session import work_folder
 from tamiz.sources.tables import read_table
 
@@ -120,3 +121,32 @@ def evaluate_model(spark: SparkSession, folder: str, model_key: str = "hybrid_lo
         result = spark_.createDataFrame([(n, 0.0 if n != "roc_auc" else None) for n in names],
                                         "metric string, value double")
     return result
+
+
+def three_way_scores(p: Column) -> Column:
+    """Class scores [negative, positive, abstain] from a positive-class probability.
+
+    The abstain score peaks at p = 0.5 (1 − |2p − 1|); the three are divided by
+    their sum so that each row is a distribution.
+    """
+    raw = [F.lit(1.0) - p, p, F.lit(1.0) - F.abs(F.lit(2.0) * p - F.lit(1.0))]
+    total = raw[0] + raw[1] + raw[2]
+    return F.array(*[r / total for r in raw])
+
+
+def roc_auc_ovr_job(spark: SparkSession, folder: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Per model, macro one-versus-rest AUC over the three classes negative, positive and abstain.
+
+    The true class is the post's class stripped and lowercased, kept when it
+    is one of the three; each model's latest probability is turned into three
+    class scores by :func:`three_way_scores`.
+    """
+    posts = read_table(spark, folder, "posts")
+    cls = F.lower(strip_text("class"))
+    index = (F.when(cls == profile.negative, 0).when(cls == profile.positive, 1)
+             .when(cls == profile.abstain, 2))
+    truth = posts.select("post_id", index.alias("label")).filter(F.col("label").isNotNull())
+    latest = scores.latest_scores(read_table(spark, folder, "model_scores")).filter(F.col("probability").isNotNull())
+    rows = latest.join(truth, "post_id").select("model_key", "label", three_way_scores(F.col("probability"))
+                                                .alias("scores"))
+    return metrics.roc_auc_ovr(rows, ["model_key"], "label", "scores", 3)
