@@ -216,12 +216,13 @@ def _fold_vectors(rows: DataFrame, fold: int, cand: dict) -> DataFrame:
     return cut_lineage(features.with_vectors(rows.select("post_id", "label", "fold"), entries, vocab.size))
 
 
-def grid_search(spark: SparkSession, folder: str, k: int = 5, seed: int = 42, parallelism: int = 4,
+def grid_search(spark: SparkSession, folder: str, k: int = 5, seed: int = 42, parallelism: int = 8,
                 output: str | None = None) -> DataFrame:
     """Mean validation-fold AUC of each grid candidate, features refitted inside each fold.
 
     Candidates that differ only in C or class weighting share the fold's
-    vocabulary and vectors; their fits run concurrently. The best candidate
+    vocabulary and vectors; the (feature setting, fold) tasks run
+    concurrently, ``parallelism`` at a time. The best candidate
     (ties to the first in grid order) is refitted on all training rows and
     saved with its parameters.
     """
@@ -230,7 +231,6 @@ def grid_search(spark: SparkSession, folder: str, k: int = 5, seed: int = 42, pa
     rows = cut_lineage(train.join(folds, "post_id"))
     cands = grid_candidates()
     feature_keys = sorted({(c["ngram_max"], c["min_df"], c["max_df"]) for c in cands}, key=str)
-    preds = []
 
     def fit_one(ci, vec, f):
         cand = cands[ci]
@@ -242,12 +242,16 @@ def grid_search(spark: SparkSession, folder: str, k: int = 5, seed: int = 42, pa
         return models.positive_probability(m.transform(vec.filter(F.col("fold") == f))).select(
             F.lit(ci).alias("candidate"), F.lit(f).alias("fold"), "label", "probability")
 
+    def fold_task(fk, f):
+        members = [i for i, c in enumerate(cands) if (c["ngram_max"], c["min_df"], c["max_df"]) == fk]
+        vec = _fold_vectors(rows, f, cands[members[0]])
+        return [fit_one(ci, vec, f) for ci in members]
+
+    # Each (feature setting, fold) task fits its vocabulary once and then the
+    # candidates sharing it; tasks run as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        for fk in feature_keys:
-            members = [i for i, c in enumerate(cands) if (c["ngram_max"], c["min_df"], c["max_df"]) == fk]
-            for f in range(k):
-                vec = _fold_vectors(rows, f, cands[members[0]])
-                preds += list(pool.map(lambda ci: fit_one(ci, vec, f), members))
+        done = pool.map(lambda t: fold_task(*t), [(fk, f) for fk in feature_keys for f in range(k)])
+        preds = [p for group in done for p in group]
     allp = preds[0]
     for p in preds[1:]:
         allp = allp.unionByName(p)
