@@ -12,11 +12,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def three_way_label(p: Column | str, high: float, low: float, profile: Profile = DEFAULT_PROFILE) -> Column:
-    """Positive at ``p >= high``, negative at ``p <= low``, else abstain; NULL for NULL ``p``."""
+def _bound(x: Column | float) -> Column:
+    return x if isinstance(x, Column) else F.lit(float(x))
+
+
+def three_way_label(p: Column | str, high: Column | float, low: Column | float,
+                    profile: Profile = DEFAULT_PROFILE) -> Column:
+    """Positive at ``p >= high``, negative at ``p <= low``, else abstain; NULL for NULL ``p``.
+
+    The thresholds are numbers, or columns when they vary by row (per-file overrides).
+    """
     p = _col(p)
-    return (F.when(p >= F.lit(float(high)), F.lit(profile.positive))
-            .when(p <= F.lit(float(low)), F.lit(profile.negative))
+    return (F.when(p >= _bound(high), F.lit(profile.positive))
+            .when(p <= _bound(low), F.lit(profile.negative))
             .when(p.isNotNull(), F.lit(profile.abstain)))
 
 
@@ -41,8 +49,8 @@ def confidence(p: Column | str, profile: Profile = DEFAULT_PROFILE) -> Column:
             .otherwise(F.lit(profile.confidence_low)))
 
 
-def decide(p: Column | str, given_label: Column | str | None = None, high: float | None = None,
-           low: float | None = None, profile: Profile = DEFAULT_PROFILE) -> dict[str, Column]:
+def decide(p: Column | str, given_label: Column | str | None = None, high: Column | float | None = None,
+           low: Column | float | None = None, profile: Profile = DEFAULT_PROFILE) -> dict[str, Column]:
     """Columns label, numeric_label, forced_label and confidence for probability ``p``.
 
     A NULL probability keeps ``given_label`` (when provided) as the label, with
