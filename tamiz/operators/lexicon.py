@@ -64,7 +64,7 @@ def lexicon_counts(active: DataFrame) -> DataFrame:
 def save_custom_terms(lexicon_terms: DataFrame, custom: DataFrame, path: str) -> None:
     """Write a lexicon whose custom rows are replaced by ``custom`` (same schema)."""
     base = lexicon_terms.filter(F.col("origin") == "base")
-    base.unionByName(custom.withColumn("origin", F.lit("custom"))).write.mode("overwrite").parquet(path)
+    base.unionByName(custom.withColumn("origin", F.lit("custom"))).write.mode("errorifexists").parquet(path)
 
 
 def active_terms(active: DataFrame, categories=CATEGORIES) -> dict[str, list[str]]:

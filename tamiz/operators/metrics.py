@@ -215,4 +215,4 @@ def error_slices(outcomes: DataFrame) -> DataFrame:
 
 def write_error_slices(slices: DataFrame, path: str, by: list[str]) -> None:
     """One folder per slice and group value, in a single partitioned write."""
-    slices.write.mode("overwrite").partitionBy("slice", *by).parquet(path)
+    slices.write.mode("errorifexists").partitionBy("slice", *by).parquet(path)

@@ -57,5 +57,5 @@ def stratified_folds(df: DataFrame, id_col: str = "post_id", label_col: str = "l
 
 def write_split(split: DataFrame, path: str) -> tuple[str, str]:
     """Write the training and validation parts as two tables; returns their paths."""
-    split.write.mode("overwrite").partitionBy("split").parquet(path)
+    split.write.mode("errorifexists").partitionBy("split").parquet(path)
     return f"{path}/split=train", f"{path}/split=val"

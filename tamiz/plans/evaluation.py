@@ -57,7 +57,7 @@ def model_leaderboard_job(spark: SparkSession, folder: str, output: str | None =
     board = metrics.leaderboard(metrics.classification_metrics(rows, BY_MODEL), metrics.roc_auc(rows, BY_MODEL),
                                 BY_MODEL)
     out = output or work_folder(spark, "model_leaderboard")
-    board.coalesce(1).write.mode("overwrite").json(out)
+    board.coalesce(1).write.mode("errorifexists").json(out)
     rows.unpersist()
     return (spark.read.schema("model_key string, accuracy double, precision double, recall double, "
                               "f1 double, roc_auc double").json(out)
@@ -106,7 +106,7 @@ def evaluate_model(spark: SparkSession, folder: str, model_key: str = "hybrid_lo
             .filter(F.col("model_key") == model_key).join(val, "post_id")).cache()
     out = output or work_folder(spark, "evaluate_model")
     outcomes = metrics.tag_outcomes(rows)
-    outcomes.write.mode("overwrite").parquet(f"{out}/outcomes")
+    outcomes.write.mode("errorifexists").parquet(f"{out}/outcomes")
     metrics.write_error_slices(metrics.error_slices(outcomes), f"{out}/error_slices", BY_MODEL)
     counts = metrics.confusion_counts(rows, BY_MODEL)
     m = metrics.metrics_from_counts(counts, BY_MODEL).join(counts.drop("n"), BY_MODEL)

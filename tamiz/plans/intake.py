@@ -55,13 +55,13 @@ def ingest_labelled_corpus(spark: SparkSession, folder: str, output: str | None
             raise corpus.CorpusValidationError(f"corpus check failed: {check}")
     out = output or work_folder(spark, "ingest_labelled_corpus")
     usable, quarantined = corpus.split_usable(posts)
-    quarantined.write.mode("overwrite").parquet(f"{out}/quarantine")
+    quarantined.write.mode("errorifexists").parquet(f"{out}/quarantine")
     prepared = usable.select(
         "post_id", "user_id", "tweet_id", POSTS_TEXT, clean_text(POSTS_TEXT).alias("clean_text"),
         F.when(F.col("class") == "anorexia", 1).otherwise(0).cast("int").alias("label"),
     )
-    prepared.write.mode("overwrite").parquet(f"{out}/prepared")
-    spark.createDataFrame(list(report.values())).write.mode("overwrite").parquet(f"{out}/report")
+    prepared.write.mode("errorifexists").parquet(f"{out}/prepared")
+    spark.createDataFrame(list(report.values())).write.mode("errorifexists").parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/prepared")
 
 

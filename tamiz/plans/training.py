@@ -49,11 +49,11 @@ def _score_val(model, data: DataFrame) -> DataFrame:
 
 
 def _save(fs: FeatureSet, model, out: str, with_lexicon: bool, spark: SparkSession, folder: str) -> None:
-    model.write().overwrite().save(f"{out}/model")
-    fs.vocab.table.write.mode("overwrite").parquet(f"{out}/vocabulary")
+    model.write().save(f"{out}/model")
+    fs.vocab.table.write.mode("errorifexists").parquet(f"{out}/vocabulary")
     if with_lexicon:
         active, _ = active_lexicon(spark, folder)
-        active.write.mode("overwrite").parquet(f"{out}/lexicon")
+        active.write.mode("errorifexists").parquet(f"{out}/lexicon")
 
 
 def train_logreg(spark: SparkSession, folder: str, c: float = 1.0, output: str | None = None) -> DataFrame:
@@ -98,8 +98,8 @@ def train_calibrated_svm(spark: SparkSession, folder: str, c: float = 1.0, k: in
         fit_rows = _with_balanced_weights(train.filter(F.col("fold") != f))
         svm = models.fit_svm(fit_rows, c, "weight")
         platt = models.fit_platt(models.svm_margin(svm, train.filter(F.col("fold") == f)))
-        svm.write().overwrite().save(f"{out}/svm_{f}")
-        platt.write().overwrite().save(f"{out}/calibrator_{f}")
+        svm.write().save(f"{out}/svm_{f}")
+        platt.write().save(f"{out}/calibrator_{f}")
         a, b = float(platt.coefficients[0]), float(platt.intercept)
         m = models.svm_margin(svm, val)
         return m.select("post_id", "label", (1.0 / (1.0 + F.exp(-(F.lit(a) * F.col("margin") + F.lit(b)))))
@@ -111,7 +111,7 @@ def train_calibrated_svm(spark: SparkSession, folder: str, c: float = 1.0, k: in
     allp = parts[0]
     for p in parts[1:]:
         allp = allp.unionByName(p)
-    fs.vocab.table.write.mode("overwrite").parquet(f"{out}/vocabulary")
+    fs.vocab.table.write.mode("errorifexists").parquet(f"{out}/vocabulary")
     return allp.groupBy("post_id", "label").agg(F.avg("p").alias("probability")).select(*OUTPUT_COLUMNS)
 
 
@@ -134,9 +134,9 @@ def train_random_forest(spark: SparkSession, folder: str, k: int = 10, trees: in
     train = _with_balanced_weights(data.filter(F.col("split") == "train"))
     model = models.fit_forest(train, trees, depth, weight_col="weight", seed=seed)
     out = output or work_folder(spark, "train_random_forest")
-    model.write().overwrite().save(f"{out}/model")
-    model_svd.components.write.mode("overwrite").parquet(f"{out}/svd_components")
-    fs.vocab.table.write.mode("overwrite").parquet(f"{out}/vocabulary")
+    model.write().save(f"{out}/model")
+    model_svd.components.write.mode("errorifexists").parquet(f"{out}/svd_components")
+    fs.vocab.table.write.mode("errorifexists").parquet(f"{out}/vocabulary")
     return _score_val(model, data)
 
 
@@ -189,7 +189,7 @@ def train_embedding_logreg(spark: SparkSession, folder: str, k: int = 5, seed: i
     c, bal = grid[best]
     tr = _with_balanced_weights(train) if bal else train
     model = models.fit_logreg(tr, c, "weight" if bal else None)
-    model.write().overwrite().save(f"{output or work_folder(spark, 'train_embedding_logreg')}/model")
+    model.write().save(f"{output or work_folder(spark, 'train_embedding_logreg')}/model")
     return _score_val(model, data.join(posts.select("post_id"), "post_id"))
 
 
@@ -256,7 +256,7 @@ def grid_search(spark: SparkSession, folder: str, k: int = 5, seed: int = 42, pa
     for p in preds[1:]:
         allp = allp.unionByName(p)
     out = output or work_folder(spark, "grid_search")
-    allp.write.mode("overwrite").parquet(f"{out}/fold_predictions")
+    allp.write.mode("errorifexists").parquet(f"{out}/fold_predictions")
     auc = metrics.roc_auc(spark.read.parquet(f"{out}/fold_predictions"), ["candidate", "fold"])
     mean = auc.groupBy("candidate").agg(F.avg("auc").alias("mean_auc"))
     table = spark.createDataFrame(
@@ -270,9 +270,9 @@ def grid_search(spark: SparkSession, folder: str, k: int = 5, seed: int = 42, pa
     data = features.with_vectors(rows.select("post_id", "label"), entries, vocab.size)
     bal = best_c["class_weight"] == "balanced"
     model = models.fit_logreg(_with_balanced_weights(data) if bal else data, best_c["C"], "weight" if bal else None)
-    model.write().overwrite().save(f"{out}/best_model")
-    vocab.table.write.mode("overwrite").parquet(f"{out}/best_vocabulary")
-    spark.createDataFrame([{key: str(v) for key, v in best_c.items()}]).write.mode("overwrite").json(f"{out}/best_params")
+    model.write().save(f"{out}/best_model")
+    vocab.table.write.mode("errorifexists").parquet(f"{out}/best_vocabulary")
+    spark.createDataFrame([{key: str(v) for key, v in best_c.items()}]).write.mode("errorifexists").json(f"{out}/best_params")
     return res.select("candidate", "params", "mean_auc", (F.col("candidate") == best).alias("is_best"))
 
 
@@ -303,7 +303,7 @@ def train_experiment(spark: SparkSession, folder: str, output: str | None = None
     summaries = []
     for key, run in runs.items():
         preds = run(f"{out}/{key}")
-        preds.write.mode("overwrite").parquet(f"{out}/{key}/validation_predictions")
+        preds.write.mode("errorifexists").parquet(f"{out}/{key}/validation_predictions")
         preds = spark.read.parquet(f"{out}/{key}/validation_predictions")
         tagged = metrics.tag_outcomes(preds.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
                                       .withColumn("model_key", F.lit(key)))
@@ -312,6 +312,6 @@ def train_experiment(spark: SparkSession, folder: str, output: str | None = None
     summary = summaries[0]
     for s in summaries[1:]:
         summary = summary.unionByName(s)
-    summary.coalesce(1).write.mode("overwrite").json(f"{out}/summary")
+    summary.coalesce(1).write.mode("errorifexists").json(f"{out}/summary")
     return spark.read.schema("model_key string, n_val bigint, accuracy double, precision double, recall double, "
                              "f1 double, roc_auc double").json(f"{out}/summary")

@@ -20,7 +20,7 @@ def write_csv(df: DataFrame, path: str, bom: bool = False) -> None:
     """Write ``df`` as a CSV folder with a header; with ``bom`` each file starts with U+FEFF."""
     cols = df.columns
     out = df.withColumnRenamed(cols[0], BOM + cols[0]) if bom else df
-    (out.write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
+    (out.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8")
      .option("quote", '"').option("escape", '"').option("escapeQuotes", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("lineSep", "\n").csv(path))

@@ -30,6 +30,7 @@ def py_clean(text):
     return re.sub(r"\s+", " ", t).strip()
 
 
+# Made-up post texts for the test: blanks, null words, URLs, mentions, mojibake, emoji, odd spaces.
 ODD_TEXTS = [
     None, "", "   ", "\t\n", "NaN", " null ", "None", "nulo", "0",
     "Hola   MUNDO\tcon\ttabs\ny saltos",
