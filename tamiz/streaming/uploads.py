@@ -8,8 +8,8 @@ file source) and write with ``foreachBatch``:
   a later copy would replace it with the same values; the key state makes that
   replacement a no-op instead of a second row. The stream has no watermark:
   late rows (an old ``posted_at``) are kept, so the key state is never
-  evicted. It lives in the checkpoint (RocksDB when the session selects it),
-  spread over the shuffle partitions.
+  evicted. It lives in RocksDB (unless the session chose another store),
+  checkpointed and spread over the shuffle partitions.
 * Each micro-batch is written to its own folder named by the batch id, in
   overwrite mode. After a crash Spark replays the unfinished batch with the
   same offsets and the same key state, and the replay overwrites what the
@@ -50,8 +50,19 @@ def file_source(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     return reader.parquet(path)
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _run(stream: DataFrame, write_batch, checkpoint: str, available_now: bool,
          processing_time: str | None) -> StreamingQuery:
+    spark = stream.sparkSession
+    # The key state grows with the distinct row ids, so unless the session chose
+    # a state store, it is kept in RocksDB (on local disk, spilled from memory)
+    # rather than in executor memory. A restarted query keeps the store recorded
+    # in its checkpoint.
+    if spark.conf.get(STATE_STORE, None) is None:
+        spark.conf.set(STATE_STORE, ROCKSDB_STATE_STORE)
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
