@@ -7,7 +7,6 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tamiz.functions.text import (clean_text, is_invalid_text, normalize_whitespace, remove_mentions, remove_urls,
                                   repair_mojibake, strip_text)
