@@ -6,6 +6,11 @@ table is range-partitioned and sorted on (group, order) instead, so one huge
 group spreads over many partitions. Each row takes its position inside its
 partition from ``monotonically_increasing_id``; a small table of per
 partition counts (at most partitions + groups rows) gives the offsets.
+
+Range bounds come from a sample, and Spark may plan two uses of one
+range-partitioned table separately, each with bounds of its own. The placed
+rows are therefore written once to the shared checkpoint folder, and both the
+counts and the ranked rows are read from that one copy.
 """
 
 from __future__ import annotations
@@ -14,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tamiz.session import cut_lineage
+
 
 def exact_rank(df: DataFrame, group_cols: list[str], order_cols: list, rank_col: str = "rank",
                few_groups: bool = True) -> DataFrame:
@@ -25,7 +32,7 @@ def exact_rank(df: DataFrame, group_cols: list[str], order_cols: list, rank_col:
     offsets table, bounded by partitions + groups rows, is broadcast.
     """
     keys = [F.col(c) for c in group_cols] + [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    ordered = (
+    ordered = cut_lineage(
         df.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumn("_pid", F.spark_partition_id())
@@ -53,7 +60,7 @@ def running_sum(df: DataFrame, group_cols: list[str], order_cols: list[str], wei
     a small table of per-partition totals supplies what came before.
     """
     keys = [*group_cols, *order_cols]
-    ordered = (
+    ordered = cut_lineage(
         df.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumn("_pid", F.spark_partition_id())
