@@ -23,6 +23,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,8 @@ from tamiz.session import work_folder
 
 #: Tokens per shard file: what a task holds in memory at once.
 SHARD_TOKENS = 4_000_000
+#: Words whose ids a Python worker remembers before it starts anew.
+KNOWN_WORDS = 800_000
 _WORD = 64  # bits per step of the rank counts
 MANIFEST = "part int, shard int, path string, n_docs long, n_tokens long"
 
@@ -55,10 +58,11 @@ class WaveletMatrix:
         n_words = len(ids) // _WORD + 1
         planes = np.zeros((digits, n_words), "<u8")
         for row, digit in zip(planes, reversed(range(digits))):
-            bit = (ids >> digit & 1).astype(bool)
+            bit = (ids & ids.dtype.type(1 << digit)) != 0
             packed = np.packbits(bit, bitorder="little")
             row.view(np.uint8)[:len(packed)] = packed
-            ids = np.concatenate([ids[~bit], ids[bit]])
+            # Taking by position is several times faster than by mask.
+            ids = np.concatenate([ids[np.flatnonzero(~bit)], ids[np.flatnonzero(bit)]])
         ones = np.cumsum(np.bitwise_count(planes), axis=1, dtype=np.uint32)
         return cls(planes, np.concatenate([np.zeros((digits, 1), np.uint32), ones], axis=1), len(ids))
 
@@ -124,10 +128,11 @@ class WaveletMatrix:
         ids = np.zeros(self.length, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for digit, plane in enumerate(reversed(self.planes)):
             bit = np.unpackbits(plane.view(np.uint8), count=self.length, bitorder="little").view(bool)
-            zeros = self.length - np.count_nonzero(bit)
+            ones = np.flatnonzero(bit)
+            zeros = self.length - len(ones)
             above = np.empty_like(ids)
-            above[~bit] = ids[:zeros]
-            above[bit] = ids[zeros:] | ids.dtype.type(1 << digit)
+            above[np.flatnonzero(~bit)] = ids[:zeros]
+            above[ones] = ids[zeros:] | ids.dtype.type(1 << digit)
             ids = above
         return ids
 
@@ -162,22 +167,45 @@ class Shard:
             head["length"]))
 
 
+@lru_cache(maxsize=1)
 def encoder(tokenizer_file: str) -> Callable[[list[bytes]], list[bytes]]:
-    """A function from texts to their ids as little-endian 32-bit numbers."""
+    """A function from texts to their ids as little-endian 32-bit numbers.
+
+    What it has encoded stays known to later tasks of the same Python worker.
+    """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
     known: dict[bytes, bytes] = {}
 
+    model = tokenizer.model
+
+    def learn(words: list[bytes]) -> None:
+        # Normalising and splitting leave a lower-case ASCII word as it is, so the model can read it directly.
+        plain = [w for w in words if w.isalpha() and w.islower()]
+        known.update((w, np.array([t.id for t in model.tokenize(w.decode())], "<u4").tobytes()) for w in plain)
+        words = [w for w in words if w not in known]
+        for start in range(0, len(words), 20_000):
+            some = words[start:start + 20_000]
+            found = tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+            known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(some, found))
+
     def encode(texts: list[bytes]) -> list[bytes]:
-        if len(known) > 1_000_000:
+        if len(known) > KNOWN_WORDS:
             known.clear()
         split = [t.split() for t in texts]
-        new = [w for w in set().union(*split) if w not in known]
-        for start in range(0, len(new), 20_000):
-            some = new[start:start + 20_000]
-            found = tokenizer.encode_batch_fast([w.decode("utf-8") for w in some], add_special_tokens=False)
-            known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(some, found))
+        # Plain words in capitals or before a stop have the ids of the word in lower case and of the stops.
+        parts, whole = {}, set()
+        for word in set().union(*split):
+            if word not in known:
+                stem = word.rstrip(b".,;:!?")
+                if stem.isalpha():
+                    parts[word] = stem.lower(), word[len(stem):]
+                    whole.update(parts[word])
+                else:
+                    whole.add(word)
+        learn([w for w in whole if w not in known])
+        known.update((word, known[stem] + known[stops]) for word, (stem, stops) in parts.items())
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
     return encode
