@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -40,7 +41,7 @@ from tamiz.session import work_folder
 #: Tokens per shard file: what a task holds in memory at once.
 SHARD_TOKENS = 4_000_000
 #: Words whose ids a Python worker remembers before it starts anew.
-KNOWN_WORDS = 800_000
+KNOWN_WORDS = 1_000_000
 _WORD = 64  # bits per step of the rank counts
 MANIFEST = "part int, shard int, path string, n_docs long, n_tokens long"
 
@@ -180,15 +181,18 @@ def encoder(tokenizer_file: str) -> Callable[[list[bytes]], list[bytes]]:
 
     model = tokenizer.model
 
+    def pack(ids) -> bytes:
+        return array("I", ids).tobytes()
+
     def learn(words: list[bytes]) -> None:
         # Normalising and splitting leave a lower-case ASCII word as it is, so the model can read it directly.
         plain = [w for w in words if w.isalpha() and w.islower()]
-        known.update((w, np.array([t.id for t in model.tokenize(w.decode())], "<u4").tobytes()) for w in plain)
+        known.update((w, pack(t.id for t in model.tokenize(w.decode()))) for w in plain)
         words = [w for w in words if w not in known]
         for start in range(0, len(words), 20_000):
             some = words[start:start + 20_000]
             found = tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
-            known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(some, found))
+            known.update((w, pack(e.ids)) for w, e in zip(some, found))
 
     def encode(texts: list[bytes]) -> list[bytes]:
         if len(known) > KNOWN_WORDS:
@@ -198,8 +202,8 @@ def encoder(tokenizer_file: str) -> Callable[[list[bytes]], list[bytes]]:
         parts, whole = {}, set()
         for word in set().union(*split):
             if word not in known:
-                stem = word.rstrip(b".,;:!?")
-                if stem.isalpha():
+                stem = word.rstrip(b".,;:!?#$%&*")
+                if stem.isalpha() or not stem.isascii() and stem.decode().isalpha():
                     parts[word] = stem.lower(), word[len(stem):]
                     whole.update(parts[word])
                 else:
