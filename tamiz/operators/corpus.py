@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,27 +100,20 @@ def invalid_text_counts(df: DataFrame, text_col: str, by: tuple[str, ...] = ())
                  F.count_if(bad).alias("dropped"))
 
 
-def _reduce_name(name: str) -> str:
-    return re.sub(r"[^a-z0-9]", "", name.lower())
-
-
 def guess_text_column(columns: list[str], profile: Profile = DEFAULT_PROFILE) -> str | None:
     """The column most likely to hold the text, from the profile's name hints.
 
-    Names and hints are lowercased and reduced to letters and digits. Hints
-    are tried in order for an exact match, then again for a containment match.
+    Names and hints count by their letters and digits alone, in lower case. Of
+    all columns whose name contains a hint, equal names win over longer ones,
+    then earlier hints, then earlier columns.
     """
-    reduced = [(_reduce_name(c), c) for c in columns]
-    hints = [_reduce_name(h) for h in profile.text_column_hints]
-    for h in hints:
-        for r, c in reduced:
-            if r == h:
-                return c
-    for h in hints:
-        for r, c in reduced:
-            if h and h in r:
-                return c
-    return None
+    def reduced(name: str) -> str:
+        return "".join(filter(str.isalnum, name.lower()))
+
+    hints = [reduced(h) for h in profile.text_column_hints]
+    matches = [(reduced(column) != hint, rank, place) for rank, hint in enumerate(hints)
+               for place, column in enumerate(columns) if hint and hint in reduced(column)]
+    return columns[min(matches)[2]] if matches else None
 
 
 def profile_source(df: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:

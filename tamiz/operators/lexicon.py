@@ -7,8 +7,7 @@ text and category, how many distinct active terms occur as substrings.
 Matching is a native expression: the active terms of each category are
 inlined as literals (a sum of ``contains`` tests, which stays inside
 whole-stage code generation), so the text table is never shuffled or joined.
-The lexicon is collected only after its size is checked against
-``MAX_INLINE_TERMS``.
+A category with more terms becomes one constant array that is searched per text.
 """
 
 from __future__ import annotations
@@ -22,7 +21,6 @@ from pyspark.sql.window import Window
 from tamiz.functions.text import strip_text
 from tamiz.profile import DEFAULT_PROFILE, Profile
 
-MAX_INLINE_TERMS = 20_000
 # Above this many terms per category the count uses one higher-order function
 # instead of one expression per term, to keep generated code small.
 MAX_EXPANDED_TERMS = 24
@@ -68,12 +66,7 @@ def save_custom_terms(lexicon_terms: DataFrame, custom: DataFrame, path: str) ->
 
 
 def active_terms(active: DataFrame, categories=CATEGORIES) -> dict[str, list[str]]:
-    """Active terms per category, in rank order, after a size check."""
-    n = active.count()
-    if n > MAX_INLINE_TERMS:
-        raise ValueError(
-            f"lexicon has {n} active terms, above the {MAX_INLINE_TERMS} that are inlined into expressions"
-        )
+    """Active terms per category, in rank order. A lexicon is kept by hand, so it fits the driver."""
     rows = active.select("category", "term", "rank").collect()
     out: dict[str, list[str]] = {c: [] for c in categories}
     for r in sorted(rows, key=lambda r: (r.category, r.rank)):
@@ -81,6 +74,11 @@ def active_terms(active: DataFrame, categories=CATEGORIES) -> dict[str, list[str
     return out
 
 
+def terms_array(terms: list[str]) -> Column:
+    """The terms as one constant array, however many there are; active terms hold no line breaks."""
+    return F.split(F.lit("\n".join(terms)), "\n") if terms else F.array().cast("array<string>")
+
+
 def count_terms(text: Column, terms: list[str]) -> Column:
     """Number of distinct ``terms`` occurring in ``text`` as substrings."""
     terms = list(dict.fromkeys(terms))
@@ -89,7 +87,7 @@ def count_terms(text: Column, terms: list[str]) -> Column:
     if len(terms) <= MAX_EXPANDED_TERMS:
         hits = [F.when(F.contains(text, F.lit(t)), 1).otherwise(0) for t in terms]
         return reduce(lambda a, b: a + b, hits).cast("int")
-    arr = F.array(*[F.lit(t) for t in terms])
+    arr = terms_array(terms)
     return F.size(F.filter(arr, lambda t: F.contains(text, t))).cast("int")
 
 
@@ -100,7 +98,7 @@ def any_term(text: Column, terms: list[str]) -> Column:
         return F.lit(False)
     if len(terms) <= MAX_EXPANDED_TERMS:
         return reduce(lambda a, b: a | b, [F.contains(text, F.lit(t)) for t in terms])
-    arr = F.array(*[F.lit(t) for t in terms])
+    arr = terms_array(terms)
     return F.exists(arr, lambda t: F.contains(text, t))
 
 
@@ -145,13 +143,12 @@ def term_hit_counts(active: DataFrame, uploads_clean: DataFrame, posts_prepared:
     counted, with partial aggregation before the shuffle.
     """
     def hits(text: Column) -> Column:
-        structs = [
-            F.when(F.contains(text, F.lit(t)), F.struct(F.lit(c).alias("category"), F.lit(t).alias("term")))
-            for c, ts in terms.items() for t in dict.fromkeys(ts)
-        ]
-        if not structs:
-            return F.array().cast("array<struct<category:string,term:string>>")
-        return F.filter(F.array(*structs), lambda x: x.isNotNull())
+        def of(category: str) -> Column:
+            present = F.filter(terms_array(list(dict.fromkeys(terms[category]))), lambda t: F.contains(text, t))
+            return F.transform(present, lambda t: F.struct(F.lit(category).alias("category"), t.alias("term")))
+
+        found = [of(category) for category in terms]
+        return F.concat(*found) if found else F.array().cast("array<struct<category:string,term:string>>")
 
     up = (uploads_clean.select("row_id", F.explode(hits(F.col("clean_text"))).alias("h"))
           .select("h.category", "h.term", "row_id")

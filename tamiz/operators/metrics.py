@@ -213,6 +213,30 @@ def error_slices(outcomes: DataFrame) -> DataFrame:
     return wrong.withColumn("slice", F.explode(slices))
 
 
+def macro_metrics(counts: DataFrame, by: list[str], label: str = "label", prediction: str = "prediction",
+                  n: str = "n") -> tuple[DataFrame, DataFrame]:
+    """Metrics of any number of classes from a confusion matrix with one row per non-empty cell.
+
+    Returns the per-class report (precision, recall, f1, support of each class
+    that occurs as label or prediction) and, per group, n, accuracy and the
+    unweighted means over those classes. 0/0 counts as 0.
+    """
+    hit = F.when(F.col(label) == F.col(prediction), F.col(n)).otherwise(0)
+    sides = counts.select(*by, F.inline(F.array(
+        F.struct(F.col(label).alias("class"), F.col(n).alias("support"), F.lit(0).cast("long").alias("predicted"),
+                 hit.cast("long").alias("hits")),
+        F.struct(F.col(prediction).alias("class"), F.lit(0).cast("long").alias("support"), F.col(n).alias("predicted"),
+                 F.lit(0).cast("long").alias("hits")))))
+    sums = sides.groupBy(*by, "class").agg(*[F.sum(c).alias(c) for c in ("support", "predicted", "hits")])
+    precision, recall = _div(F.col("hits"), F.col("predicted")), _div(F.col("hits"), F.col("support"))
+    report = sums.select(*by, "class", precision.alias("precision"), recall.alias("recall"),
+                         _div(2 * F.col("hits"), F.col("predicted") + F.col("support")).alias("f1"), "support", "hits")
+    macro = report.groupBy(*by).agg(
+        F.sum("support").alias("n"), (F.sum("hits") / F.sum("support")).alias("accuracy"),
+        *[F.avg(c).alias(c) for c in ("precision", "recall", "f1")])
+    return report.drop("hits"), macro
+
+
 def write_error_slices(slices: DataFrame, path: str, by: list[str]) -> None:
     """One folder per slice and group value, in a single partitioned write."""
     slices.write.mode("errorifexists").partitionBy("slice", *by).parquet(path)

@@ -9,8 +9,8 @@ from tamiz.functions.text import strip_text, word_count
 from tamiz.operators import metrics, scores
 from tamiz.plans.intake import POSTS_TEXT, prepared_posts, split_posts
 from tamiz.profile import DEFAULT_PROFILE, Profile
-from tamiz.session import work_folder
-from tamiz.sources.tables import read_table
+from tamiz.session import cut_lineage, work_folder
+from tamiz.sources.tables import read_back, read_table
 
 BY_MODEL = ["model_key"]
 
@@ -80,8 +80,7 @@ def error_slices_job(spark: SparkSession, folder: str, output: str | None = None
         "slice", "model_key", "post_id", "probability", "true_label", "predicted_label")
     out = output or work_folder(spark, "error_slices")
     metrics.write_error_slices(slices, out, BY_MODEL)
-    return spark.read.parquet(out).select("slice", "model_key", "post_id", "probability", "true_label",
-                                          "predicted_label")
+    return read_back(slices, out)
 
 
 def compare_models_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,6 +122,34 @@ def evaluate_model(spark: SparkSession, folder: str, model_key: str = "hybrid_lo
     return result
 
 
+def evaluate_multiclass(spark: SparkSession, folder: str, output: str | None = None,
+                        profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Per three-class model: accuracy, macro precision, recall and F1, and one-versus-rest AUC.
+
+    Judges each post's latest scores against the reviewer's class; rows without
+    a known class or three finite scores are set aside. The confusion matrix and
+    the per-class report go to ``<output>/confusion`` and ``<output>/report``.
+    """
+    out = output or work_folder(spark, "evaluate_multiclass")
+    classes = F.array(*[F.lit(c) for c in (profile.positive, profile.negative, profile.abstain)])
+    given = F.col("class_scores")
+    finite = F.forall(given, lambda s: s.isNotNull() & ~F.isnan(s) & (F.abs(s) < float("inf")))
+    latest = scores.latest_per_key(read_table(spark, folder, "triage_scores"), ["post_id", "model_key"],
+                            ["scored_at", "score_id"], ["reviewed_class", "class_scores"])
+    rows = latest.filter(F.array_contains(classes, F.col("reviewed_class")) & (F.size(given) == 3) & finite).select(
+        "model_key", (F.array_position(classes, F.col("reviewed_class")) - 1).cast("int").alias("label"),
+        (F.array_position(given, F.array_max(given)) - 1).cast("int").alias("prediction"), given.alias("scores"))
+    rows = cut_lineage(rows)
+    counts = rows.groupBy("model_key", "label", "prediction").agg(F.count(F.lit(1)).alias("n"))
+    report, macro = metrics.macro_metrics(counts, BY_MODEL)
+    counts.write.mode("errorifexists").parquet(f"{out}/confusion")
+    report.write.mode("errorifexists").parquet(f"{out}/report")
+    auc = metrics.roc_auc_ovr(rows, BY_MODEL, "label", "scores", 3).select(
+        "model_key", F.when(F.col("n_classes_defined") == 3, F.col("macro_auc")).alias("roc_auc"))
+    return macro.join(auc, "model_key", "left").select(
+        "model_key", "n", "accuracy", "precision", "recall", "f1", "roc_auc")
+
+
 def three_way_scores(p: Column) -> Column:
     """Class scores [negative, positive, abstain] from a positive-class probability.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tamiz.operators import embeddings, features, svd, tfidf
 from tamiz.plans.intake import prepared_posts, split_posts
 from tamiz.plans.text_jobs import active_lexicon
-from tamiz.session import cut_lineage
+from tamiz.session import cut_lineage, work_folder
 from tamiz.sources.tables import read_table
 
 
@@ -87,9 +87,11 @@ def truncated_svd_job(spark: SparkSession, folder: str, k: int = 10) -> DataFram
     train_ids = fs.posts.filter(F.col("split") == "train").select("post_id")
     entries = fs.weights.join(train_ids, "post_id")
     model = svd.fit_svd(entries, fs.vocab.size, k)
-    return svd.project(entries, model).join(train_ids, "post_id")
+    return svd.project(entries, model, train_ids)
 
 
-def mean_pool_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Masked mean of each stored token-state row."""
-    return embeddings.mean_pool(read_table(spark, folder, "token_states"))
+def mean_pool_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Masked mean of each stored token-state row; rows that cannot be pooled go to ``<output>/quarantine``."""
+    out, states = output or work_folder(spark, "mean_pool"), read_table(spark, folder, "token_states")
+    embeddings.pool_quarantine(states).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    return embeddings.mean_pool(states)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tamiz.functions.text import clean_text
 from tamiz.operators import corpus, sampling
 from tamiz.session import work_folder
-from tamiz.sources.tables import read_table
+from tamiz.sources.tables import read_back, read_table
 
 POSTS_TEXT = "tweet_text"
 UPLOADS_TEXT = "contenido"
@@ -70,7 +70,7 @@ def stratified_split_job(spark: SparkSession, folder: str, seed: int = 42, outpu
     split = split_posts(spark, folder, seed).select("post_id", "label", "split")
     out = output or work_folder(spark, "stratified_split")
     sampling.write_split(split, out)
-    return spark.read.parquet(out).select("post_id", "label", "split")
+    return read_back(split, out)
 
 
 def stratified_folds_job(spark: SparkSession, folder: str, k: int = 5, seed: int = 42) -> DataFrame:
@@ -83,8 +83,10 @@ def head_rows_job(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     return corpus.head_rows(read_table(spark, folder, "uploads"), "row_id", n)
 
 
-def profile_source_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Columns, types, row count and guessed text column of the uploads table."""
+def profile_source_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Columns, types, row count and guessed text column of the uploads table; a preview goes to ``<output>/preview``."""
+    out = output or work_folder(spark, "profile_source")
+    upload_preview(spark, folder).write.mode("errorifexists").parquet(f"{out}/preview")
     return corpus.profile_source(read_table(spark, folder, "uploads"))
 
 
@@ -93,8 +95,10 @@ def upload_preview(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     return corpus.preview(read_table(spark, folder, "uploads"), "row_id", n)
 
 
-def drop_invalid_text_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Upload rows whose text is usable, every column unchanged."""
+def drop_invalid_text_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Upload rows whose text is usable, every column unchanged; the counts go to ``<output>/counts``."""
+    out = output or work_folder(spark, "drop_invalid_text")
+    invalid_text_counts_job(spark, folder).write.mode("errorifexists").parquet(f"{out}/counts")
     return corpus.drop_invalid_text(read_table(spark, folder, "uploads"), UPLOADS_TEXT)
 
 

@@ -11,6 +11,7 @@ from tamiz.operators import features, lexicon, tfidf
 from tamiz.operators.corpus import drop_invalid_text
 from tamiz.plans.intake import POSTS_TEXT, UPLOADS_TEXT, prepared_posts
 from tamiz.profile import DEFAULT_PROFILE, Profile
+from tamiz.session import work_folder
 from tamiz.sources.tables import read_table
 
 LEMMA_BROADCAST_MAX_ROWS = 5_000_000
@@ -48,14 +49,17 @@ def scrub_text_job(spark: SparkSession, folder: str) -> DataFrame:
                      T.normalize_whitespace(UPLOADS_TEXT).alias("spaces"))
 
 
-def merge_lexicon_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The active lexicon: one row per (category, term) with origin and rank."""
-    return lexicon.merge_lexicon(read_table(spark, folder, "lexicon_terms"))
+def merge_lexicon_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The active lexicon: one row per (category, term) with origin and rank; term counts go to ``<output>/counts``."""
+    out = output or work_folder(spark, "merge_lexicon")
+    active = lexicon.merge_lexicon(read_table(spark, folder, "lexicon_terms"))
+    lexicon.lexicon_counts(active).write.mode("errorifexists").parquet(f"{out}/counts")
+    return active
 
 
 def lexicon_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Active terms per category."""
-    return lexicon.lexicon_counts(merge_lexicon_job(spark, folder))
+    return lexicon.lexicon_counts(lexicon.merge_lexicon(read_table(spark, folder, "lexicon_terms")))
 
 
 def lexicon_match_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -122,7 +122,7 @@ def train_random_forest(spark: SparkSession, folder: str, k: int = 10, trees: in
     train_ids = fs.posts.filter(F.col("split") == "train").select("post_id")
     entries = fs.weights
     model_svd = svd.fit_svd(entries.join(train_ids, "post_id"), fs.vocab.size, k)
-    coords = svd.project(entries, model_svd)
+    coords = svd.project(entries, model_svd, fs.posts.select("post_id"))
     names = features.lexical_feature_names()
     scaled = features.to_long(scaled_lexical(fs), names)
     lex = scaled.select("post_id", (F.expr("array_position(array(" + ",".join(f"'{n}'" for n in names) + "), feature)")

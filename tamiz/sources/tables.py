@@ -15,6 +15,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_back(df: DataFrame, path: str) -> DataFrame:
+    """The table that ``df`` was written to. Its declared schema keeps it readable when no row was written."""
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 class Tables:
     """Lazy access to the tables of one data folder: ``Tables(spark, folder).posts``."""
 

@@ -104,14 +104,14 @@ def start_scoring(spark: SparkSession, source: str, table: str, checkpoint: str,
     """Start the scoring stream: rule-baseline verdicts written to ``<table>/scored``.
 
     Every micro-batch is scored exactly as the batch job does it (file's model
-    key and thresholds, safe gate, keyword score); a row id already scored is
-    not written again.
+    key and thresholds, safe gate, keyword score). A row that is sent again is
+    scored again, and its newest verdict is the one that :func:`read_scored` gives.
     """
     rows = file_source(spark, source, schema, max_files_per_trigger)
-    scored = score_keyword_rows(rows, batches, terms, profile=profile).dropDuplicates(["row_id"])
+    scored = score_keyword_rows(rows, batches, terms, profile=profile)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*SCORED_COLUMNS).write.mode("overwrite").parquet(f"{table}/scored/micro_batch={batch_id}")
+        batch.select(*SCORED_COLUMNS).dropDuplicates(["row_id"]).write.mode("overwrite").parquet(f"{table}/scored/micro_batch={batch_id}")
 
     return _run(scored, write_batch, checkpoint, available_now, processing_time)
 
@@ -127,5 +127,6 @@ def read_dropped(spark: SparkSession, table: str) -> DataFrame:
 
 
 def read_scored(spark: SparkSession, table: str) -> DataFrame:
-    """The scored table written by :func:`start_scoring`."""
-    return spark.read.parquet(f"{table}/scored").select(*SCORED_COLUMNS)
+    """The scored table written by :func:`start_scoring`: each row's verdict from its latest micro-batch."""
+    verdict = F.max_by(F.struct(*SCORED_COLUMNS), "micro_batch").alias("verdict")
+    return spark.read.parquet(f"{table}/scored").groupBy("row_id").agg(verdict).select("verdict.*")

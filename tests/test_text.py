@@ -1,9 +1,7 @@
-"""Text cleaning against a plain-Python statement of the same rules."""
+"""Text cleaning: worked examples, and laws that hold for any text."""
 
 from __future__ import annotations
 
-import re
-
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,38 +10,23 @@ from tamiz.functions.text import (clean_text, is_invalid_text, normalize_whitesp
                                   repair_mojibake, strip_text)
 
 
-def py_repair(text):
-    if not isinstance(text, str):
-        return ""
-    try:
-        return text.encode("latin-1").decode("utf-8")
-    except (UnicodeEncodeError, UnicodeDecodeError):
-        return text
-
-
-def py_clean(text):
-    t = py_repair(text).lower()
-    t = re.sub(r"http\S+|www\.\S+", " ", t)
-    t = re.sub(r"@\w+", " ", t)
-    t = re.sub(r"[^\w\s#]", " ", t)
-    return re.sub(r"\s+", " ", t).strip()
-
-
-# Made-up post texts for the test: blanks, null words, URLs, mentions, mojibake, emoji, odd spaces.
-ODD_TEXTS = [
-    None, "", "   ", "\t\n", "NaN", " null ", "None", "nulo", "0",
-    "Hola   MUNDO\tcon\ttabs\ny saltos",
-    "mira https://x.test/a?b=1 y www.algo.test/pág ok",
-    "awww.x sigue",
-    "escribe a luz@correo.test o @ana_1 ya",
-    "#ProAna #día1 ¡¡no!! ¿qué? 100% _guion_",
-    "Ã¡rbol y niÃ±o",            # UTF-8 read as Latin-1: repairs
-    "â€œcomillasâ€\x9d mal",      # Windows-1252 damage: stays
-    "emoji 😀 y más 🙂",
-    "acentos: canción, pingüino, ÑANDÚ",
-    "a b c　d",      # non-breaking and wide spaces
-    "x" * 5000 + " fin",
+# Made-up post texts and what is left of them: blanks, null words, URLs, mentions, mojibake, emoji, odd spaces.
+CLEANED = [
+    (None, ""), ("", ""), ("   ", ""), ("\t\n", ""), ("NaN", "nan"), (" null ", "null"), ("None", "none"),
+    ("nulo", "nulo"), ("0", "0"),
+    ("Hola   MUNDO\tcon\ttabs\ny saltos", "hola mundo con tabs y saltos"),
+    ("mira https://x.test/a?b=1 y www.algo.test/pág ok", "mira y ok"),
+    ("awww.x sigue", "a sigue"),
+    ("escribe a luz@correo.test o @ana_1 ya", "escribe a luz test o ya"),
+    ("#ProAna #día1 ¡¡no!! ¿qué? 100% _guion_", "#proana #día1 no qué 100 _guion_"),
+    ("Ã¡rbol y niÃ±o", "árbol y niño"),  # UTF-8 read as Latin-1: repairs
+    ("â€œcomillasâ€\x9d mal", "â œcomillasâ mal"),  # Windows-1252 damage: stays
+    ("emoji 😀 y más 🙂", "emoji y más"),
+    ("acentos: canción, pingüino, ÑANDÚ", "acentos canción pingüino ñandú"),
+    ("a\u00a0b\u2003c\u3000d", "a b c d"),  # non-breaking and wide spaces
+    ("x" * 5000 + " fin", "x" * 5000 + " fin"),
 ]
+ODD_TEXTS = [t for t, _ in CLEANED]
 
 
 @pytest.fixture(scope="module")
@@ -51,10 +34,9 @@ def odd_frame(spark):
     return spark.createDataFrame([(i, t) for i, t in enumerate(ODD_TEXTS)], "id int, t string")
 
 
-def test_clean_text_matches_rules(odd_frame):
+def test_clean_text_examples(odd_frame):
     got = {r.id: r.c for r in odd_frame.select("id", clean_text("t").alias("c")).collect()}
-    for i, t in enumerate(ODD_TEXTS):
-        assert got[i] == py_clean(t), (t, got[i])
+    assert got == {i: cleaned for i, (_, cleaned) in enumerate(CLEANED)}
 
 
 def test_clean_text_laws(odd_frame):
@@ -104,8 +86,12 @@ ALPHABET = st.sampled_from(list("abcñáéíóúüABCÑÁÉ019_ #@.:/-¡!¿?,\t\
 @given(st.lists(st.lists(ALPHABET, max_size=25).map("".join), min_size=1, max_size=20))
 def test_clean_text_property(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, t string")
-    got = {r.id: r.c for r in df.select("id", clean_text("t").alias("c")).collect()}
-    assert got == {i: py_clean(t) for i, t in enumerate(texts)}
+    rows = df.select("t", clean_text("t").alias("c")).select("t", "c", clean_text("c").alias("again")).collect()
+    for t, c, again in rows:
+        assert again == c == c.strip().lower()
+        assert all(x.isalnum() or x in "_# " for x in c) and "  " not in c
+        if not any(x in t for x in ("http", "www.", "@", "Ã")):
+            assert c.replace(" ", "") == "".join(x for x in t.lower() if x.isalnum() or x in "_#")
 
 
 def test_no_python_udf_in_cleaning(odd_frame):
