@@ -39,9 +39,7 @@ from tamiz.operators.ordering import running_sum
 from tamiz.session import work_folder
 
 #: Tokens per shard file: what a task holds in memory at once.
-SHARD_TOKENS = 4_000_000
-#: Words whose ids a Python worker remembers before it starts anew.
-KNOWN_WORDS = 1_000_000
+SHARD_TOKENS = 2_000_000
 _WORD = 64  # bits per step of the rank counts
 MANIFEST = "part int, shard int, path string, n_docs long, n_tokens long"
 
@@ -169,10 +167,11 @@ class Shard:
 
 
 @lru_cache(maxsize=1)
-def encoder(tokenizer_file: str) -> Callable[[list[bytes]], list[bytes]]:
+def encoder(tokenizer_file: str, known_words: int = 1_000_000) -> Callable[[list[bytes]], list[bytes]]:
     """A function from texts to their ids as little-endian 32-bit numbers.
 
-    What it has encoded stays known to later tasks of the same Python worker.
+    What it has encoded stays known to later tasks of the same Python worker,
+    until that is more than ``known_words`` words (about 200 bytes each).
     """
     from tokenizers import Tokenizer
 
@@ -195,7 +194,7 @@ def encoder(tokenizer_file: str) -> Callable[[list[bytes]], list[bytes]]:
             known.update((w, pack(e.ids)) for w, e in zip(some, found))
 
     def encode(texts: list[bytes]) -> list[bytes]:
-        if len(known) > KNOWN_WORDS:
+        if len(known) > known_words:
             known.clear()
         split = [t.split() for t in texts]
         # Plain words in capitals or before a stop have the ids of the word in lower case and of the stops.
@@ -216,11 +215,13 @@ def encoder(tokenizer_file: str) -> Callable[[list[bytes]], list[bytes]]:
 
 
 def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, id_col: str = "doc_id", text_col: str = "text",
-                 end_id: int = 1, digits: int = 16, by_id: bool = True) -> DataFrame:
+                 end_id: int = 1, digits: int = 16, by_id: bool = True,
+                 known_words: int = 1_000_000) -> DataFrame:
     """Write the token files of ``docs`` below ``folder`` and return their manifest.
 
     With ``by_id`` documents are stored in ascending order of their id (NULL
     first), over all shards; else in the order in which they come.
+    ``known_words`` trades a worker's memory for encoding time.
     The manifest has one row per shard: ``part``, ``shard``, ``path``, ``n_docs``, ``n_tokens``.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -228,7 +229,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, id_col: str
         rows = rows.repartitionByRange("id").sortWithinPartitions("id", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        encode, end = encoder(tokenizer_file, known_words), np.array([end_id], "<u4").tobytes()
         part, run_id, shard = TaskContext.get().partitionId(), uuid.uuid4().hex, 0
         ids: list = []
         tokens: list[bytes] = []
