@@ -37,7 +37,9 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def write_token_files(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Encode the mixture in its order into token files; returns each document's place in them."""
-    manifest = token_store.write_tokens(docs, queries.default_tokenizer(), token_store.token_folder(spark), by_id=False)
+    # The Python workers still hold what earlier stages left, so the encoder remembers fewer words.
+    manifest = token_store.write_tokens(docs, queries.default_tokenizer(), token_store.token_folder(spark), by_id=False,
+                                        known_words=200_000)
     return queries.token_digests(manifest)
 
 
