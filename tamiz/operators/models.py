@@ -7,9 +7,11 @@ with standardisation off gives the same optimum.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,6 +78,23 @@ def svm_margin(model, df: DataFrame, out: str = "margin") -> DataFrame:
         "rawPrediction", "prediction")
 
 
+@dataclass
+class CalibratedSvm:
+    """Linear SVMs, each with the sigmoid (slope, offset) fitted on its held-out margins."""
+
+    parts: list[tuple[object, float, float]]
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Append ``probability``: the mean of the calibrated margins, as a two-class vector."""
+        total = F.lit(0.0)
+        for i, (svm, slope, offset) in enumerate(self.parts):
+            df = svm_margin(svm, df, f"_m{i}")
+            total = total + 1.0 / (1.0 + F.exp(-(F.lit(slope) * F.col(f"_m{i}") + F.lit(offset))))
+        p = total / len(self.parts)
+        return df.withColumn("probability", array_to_vector(F.array(1.0 - p, p))).drop(
+            *[f"_m{i}" for i in range(len(self.parts))])
+
+
 def fit_forest(train: DataFrame, trees: int = 200, depth: int = 10, min_leaf: int = 1, weight_col: str | None = None,
                seed: int = 42, features: str = "features", label: str = "label"):
     """Random forest with square-root feature sampling."""

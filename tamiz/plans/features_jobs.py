@@ -27,23 +27,28 @@ class FeatureSet:
     vocab: tfidf.Vocabulary
     weights: DataFrame        # post_id, term, weight, index
     terms: dict[str, list[str]]
+    lexicon: DataFrame        # the active lexicon that ``terms`` comes from
 
 
-def feature_set(spark: SparkSession, folder: str, text: DataFrame | None = None, seed: int = 42) -> FeatureSet:
-    """Split posts (or ``text`` rows with the same columns) and fit TF-IDF on the training part."""
+def feature_set(spark: SparkSession, folder: str, text: DataFrame | None = None, seed: int = 42,
+                **vocabulary) -> FeatureSet:
+    """Split posts (or ``text`` rows with the same columns) and fit TF-IDF on the training part.
+
+    ``vocabulary`` holds limits for :func:`tamiz.operators.tfidf.fit_vocabulary`.
+    """
     posts = cut_lineage(text if text is not None else split_posts(spark, folder, seed))
-    vocab = tfidf.fit_vocabulary(posts.filter(F.col("split") == "train"))
+    vocab = tfidf.fit_vocabulary(posts.filter(F.col("split") == "train"), **vocabulary)
     weights = tfidf.tfidf_weights(posts, vocab, "post_id", with_index=True)
-    _, terms = active_lexicon(spark, folder)
-    return FeatureSet(posts, vocab, weights, terms)
+    active, terms = active_lexicon(spark, folder)
+    return FeatureSet(posts, vocab, weights, terms, active)
 
 
-def scaled_lexical(fs: FeatureSet) -> DataFrame:
-    """Wide lexical features of every post, scaled with training statistics."""
+def scaled_lexical(fs: FeatureSet) -> tuple[DataFrame, dict[str, tuple[float, float]]]:
+    """Wide lexical features of every post, scaled with training statistics, and those statistics."""
     names = features.lexical_feature_names()
     lex = features.lexical_features(fs.posts, fs.terms, keep=("post_id", "split"))
     stats = features.feature_statistics(lex.filter(F.col("split") == "train"), names)
-    return features.standardize(lex, stats)
+    return features.standardize(lex, stats), stats
 
 
 def tfidf_vocabulary_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +76,7 @@ def assemble_features_job(spark: SparkSession, folder: str) -> DataFrame:
     """Long form of [TF-IDF | scaled lexical features] per post, non-zero entries only."""
     fs = feature_set(spark, folder)
     names = features.lexical_feature_names()
-    scaled = features.to_long(scaled_lexical(fs), names)
+    scaled = features.to_long(scaled_lexical(fs)[0], names)
     return features.assemble_long(fs.weights, scaled, fs.vocab.size, names)
 
 

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tamiz.operators import embeddings, features, metrics, models, sampling, svd, tfidf
 from tamiz.plans.features_jobs import FeatureSet, feature_set, scaled_lexical
-from tamiz.plans.intake import split_posts
-from tamiz.plans.text_jobs import active_lexicon, lemmatize
+from tamiz.plans.intake import ingest_labelled_corpus, prepared_posts, split_posts
+from tamiz.plans.text_jobs import lemmatize
 from tamiz.session import cut_lineage, work_folder
 from tamiz.sources.tables import read_table
 
@@ -31,11 +31,12 @@ def _tfidf_vectors(fs: FeatureSet) -> DataFrame:
     return features.with_vectors(fs.posts.select("post_id", "label", "split"), entries, fs.vocab.size)
 
 
-def _hybrid_vectors(fs: FeatureSet) -> DataFrame:
+def _lexical_vectors(fs: FeatureSet, weights: DataFrame, size: int) -> tuple[DataFrame, dict]:
+    """Vectors of ``weights`` (positions below ``size``) followed by the scaled lexical features, and their statistics."""
     names = features.lexical_feature_names()
-    scaled = features.to_long(scaled_lexical(fs), names)
-    entries = features.assemble_long(fs.weights, scaled, fs.vocab.size, names)
-    return features.with_vectors(fs.posts.select("post_id", "label", "split"), entries, fs.vocab.size + len(names))
+    scaled, stats = scaled_lexical(fs)
+    entries = features.assemble_long(weights, features.to_long(scaled, names), size, names)
+    return features.with_vectors(fs.posts.select("post_id", "label", "split"), entries, size + len(names)), stats
 
 
 def _with_balanced_weights(df: DataFrame) -> DataFrame:
@@ -43,38 +44,73 @@ def _with_balanced_weights(df: DataFrame) -> DataFrame:
     return df.join(w.select("post_id", "weight"), "post_id")
 
 
+def _training_folds(spark: SparkSession, folder: str, k: int, seed: int) -> DataFrame:
+    """(post_id, fold) of every prepared post; a job joins its training rows, so all jobs share the same folds."""
+    return sampling.stratified_folds(prepared_posts(spark, folder), k=k, seed=seed).select("post_id", "fold")
+
+
 def _score_val(model, data: DataFrame) -> DataFrame:
     val = data.filter(F.col("split") == "val")
     return models.positive_probability(model.transform(val)).select(*OUTPUT_COLUMNS)
 
 
-def _save(fs: FeatureSet, model, out: str, with_lexicon: bool, spark: SparkSession, folder: str) -> None:
-    model.write().save(f"{out}/model")
-    fs.vocab.table.write.mode("errorifexists").parquet(f"{out}/vocabulary")
-    if with_lexicon:
-        active, _ = active_lexicon(spark, folder)
-        active.write.mode("errorifexists").parquet(f"{out}/lexicon")
+def _save(fs: FeatureSet, out: str, kind: str, stats: dict[str, tuple[float, float]] | None = None,
+          components: DataFrame | None = None, forms: DataFrame | None = None, parts: int = 1) -> None:
+    """Write, beside the fitted classifier, all else that it needs to score new text.
 
-
-def train_logreg(spark: SparkSession, folder: str, c: float = 1.0, output: str | None = None) -> DataFrame:
-    """L2 logistic regression on TF-IDF of the cleaned posts; validation probabilities."""
-    fs = feature_set(spark, folder)
+    That is the vocabulary and, where the model uses them, the lexicon with
+    the scaling statistics, the SVD components and the lemma dictionary. The
+    table ``kind`` comes last and tells the loader what to read.
+    """
+    spark = fs.posts.sparkSession
+    tables = {"vocabulary": fs.vocab.table, "svd_components": components, "lemma_forms": forms}
+    if stats is not None:
+        tables["lexicon"] = fs.lexicon
+        tables["scaling"] = spark.createDataFrame([(n, float(m), float(s)) for n, (m, s) in stats.items()],
+                                                  "feature string, mean double, deviation double")
+    tables["kind"] = spark.createDataFrame([(kind, forms is not None, parts)],
+                                           "kind string, on_lemmas boolean, parts int")
+    for name, table in tables.items():
+        if table is not None:
+            table.write.mode("errorifexists").parquet(f"{out}/{name}")
+
+
+def train_logreg(spark: SparkSession, folder: str, c: float = 1.0, output: str | None = None, balanced: bool = False,
+                 **vocabulary) -> DataFrame:
+    """L2 logistic regression on TF-IDF of the cleaned posts; validation probabilities.
+
+    ``vocabulary`` holds ``min_df``, ``max_df`` and ``ngram_max`` where they differ from the usual ones.
+    """
+    fs = feature_set(spark, folder, **vocabulary)
     data = cut_lineage(_tfidf_vectors(fs))
-    model = models.fit_logreg(data.filter(F.col("split") == "train"), c)
-    _save(fs, model, output or work_folder(spark, "train_logreg"), False, spark, folder)
+    train = data.filter(F.col("split") == "train")
+    if balanced:
+        train = _with_balanced_weights(train)
+    model = models.fit_logreg(train, c, "weight" if balanced else None)
+    out = output or work_folder(spark, "train_logreg")
+    model.write().save(f"{out}/model")
+    _save(fs, out, "tfidf")
     return _score_val(model, data)
 
 
 def train_hybrid_logreg(spark: SparkSession, folder: str, c: float = 1.0, balanced: bool = False,
-                        output: str | None = None, text: DataFrame | None = None) -> DataFrame:
-    """Logistic regression on TF-IDF plus scaled lexical features; validation probabilities."""
+                        output: str | None = None, text: DataFrame | None = None,
+                        forms: DataFrame | None = None) -> DataFrame:
+    """Logistic regression on TF-IDF plus scaled lexical features; validation probabilities.
+
+    ``text`` replaces the prepared posts; if it was lemmatised, ``forms`` is
+    the dictionary used, which is saved with the model.
+    """
     fs = feature_set(spark, folder, text)
-    data = cut_lineage(_hybrid_vectors(fs))
+    vectors, stats = _lexical_vectors(fs, fs.weights, fs.vocab.size)
+    data = cut_lineage(vectors)
     train = data.filter(F.col("split") == "train")
     if balanced:
         train = _with_balanced_weights(train)
     model = models.fit_logreg(train, c, "weight" if balanced else None)
-    _save(fs, model, output or work_folder(spark, "train_hybrid_logreg"), True, spark, folder)
+    out = output or work_folder(spark, "train_hybrid_logreg")
+    model.write().save(f"{out}/model")
+    _save(fs, out, "hybrid", stats, forms=forms)
     return _score_val(model, data)
 
 
@@ -89,30 +125,24 @@ def train_calibrated_svm(spark: SparkSession, folder: str, c: float = 1.0, k: in
     fs = feature_set(spark, folder)
     data = _tfidf_vectors(fs)
     train = data.filter(F.col("split") == "train")
-    folds = sampling.stratified_folds(train.select("post_id", "label"), k=k, seed=seed).select("post_id", "fold")
+    folds = _training_folds(spark, folder, k, seed)
     train = cut_lineage(train.join(folds, "post_id"))
     val = cut_lineage(data.filter(F.col("split") == "val"))
     out = output or work_folder(spark, "train_calibrated_svm")
 
-    def fold_model(f: int) -> DataFrame:
+    def fold_model(f: int) -> tuple[object, float, float]:
         fit_rows = _with_balanced_weights(train.filter(F.col("fold") != f))
         svm = models.fit_svm(fit_rows, c, "weight")
         platt = models.fit_platt(models.svm_margin(svm, train.filter(F.col("fold") == f)))
         svm.write().save(f"{out}/svm_{f}")
         platt.write().save(f"{out}/calibrator_{f}")
-        a, b = float(platt.coefficients[0]), float(platt.intercept)
-        m = models.svm_margin(svm, val)
-        return m.select("post_id", "label", (1.0 / (1.0 + F.exp(-(F.lit(a) * F.col("margin") + F.lit(b)))))
-                        .alias("p"))
+        return svm, float(platt.coefficients[0]), float(platt.intercept)
 
     # The folds are independent; their fits run as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=k) as pool:
-        parts = list(pool.map(fold_model, range(k)))
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    fs.vocab.table.write.mode("errorifexists").parquet(f"{out}/vocabulary")
-    return allp.groupBy("post_id", "label").agg(F.avg("p").alias("probability")).select(*OUTPUT_COLUMNS)
+        model = models.CalibratedSvm(list(pool.map(fold_model, range(k))))
+    _save(fs, out, "svm", parts=k)
+    return _score_val(model, val)
 
 
 def train_random_forest(spark: SparkSession, folder: str, k: int = 10, trees: int = 200, depth: int = 10,
@@ -123,20 +153,14 @@ def train_random_forest(spark: SparkSession, folder: str, k: int = 10, trees: in
     entries = fs.weights
     model_svd = svd.fit_svd(entries.join(train_ids, "post_id"), fs.vocab.size, k)
     coords = svd.project(entries, model_svd, fs.posts.select("post_id"))
-    names = features.lexical_feature_names()
-    scaled = features.to_long(scaled_lexical(fs), names)
-    lex = scaled.select("post_id", (F.expr("array_position(array(" + ",".join(f"'{n}'" for n in names) + "), feature)")
-                                    + k - 1).cast("int").alias("position"), "value")
-    longf = coords.select("post_id", F.col("component").alias("position"), "value").unionByName(lex)
-    data = features.with_vectors(fs.posts.select("post_id", "label", "split"), longf.filter(F.col("value") != 0),
-                                 k + len(names))
-    data = cut_lineage(data)
+    coords = coords.select("post_id", F.col("component").alias("index"), F.col("value").alias("weight"))
+    vectors, stats = _lexical_vectors(fs, coords, k)
+    data = cut_lineage(vectors)
     train = _with_balanced_weights(data.filter(F.col("split") == "train"))
     model = models.fit_forest(train, trees, depth, weight_col="weight", seed=seed)
     out = output or work_folder(spark, "train_random_forest")
     model.write().save(f"{out}/model")
-    model_svd.components.write.mode("errorifexists").parquet(f"{out}/svd_components")
-    fs.vocab.table.write.mode("errorifexists").parquet(f"{out}/vocabulary")
+    _save(fs, out, "forest", stats, components=model_svd.components)
     return _score_val(model, data)
 
 
@@ -147,9 +171,11 @@ def train_lemma_logreg(spark: SparkSession, folder: str, c: float = 10.0, balanc
     C and weighting default to the values the hybrid grid selects on this task.
     """
     posts = split_posts(spark, folder)
-    lem = lemmatize(posts, read_table(spark, folder, "lemma_forms"), "post_id")
+    forms = read_table(spark, folder, "lemma_forms")
+    lem = lemmatize(posts, forms, "post_id")
     text = posts.join(lem, "post_id").select("post_id", F.col("lemma_text").alias("clean_text"), "label", "split")
-    return train_hybrid_logreg(spark, folder, c, balanced, output or work_folder(spark, "train_lemma_logreg"), text)
+    return train_hybrid_logreg(spark, folder, c, balanced, output or work_folder(spark, "train_lemma_logreg"), text,
+                               forms)
 
 
 def post_embeddings(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,7 +196,7 @@ def train_embedding_logreg(spark: SparkSession, folder: str, k: int = 5, seed: i
     data = posts.join(post_embeddings(spark, folder), "post_id").withColumn(
         "features", array_to_vector("embedding"))
     train = data.filter(F.col("split") == "train")
-    folds = sampling.stratified_folds(train.select("post_id", "label"), k=k, seed=seed).select("post_id", "fold")
+    folds = _training_folds(spark, folder, k, seed)
     train = cut_lineage(train.join(folds, "post_id"))
     preds = []
     for ci, (c, bal) in enumerate(grid):
@@ -193,6 +219,16 @@ def train_embedding_logreg(spark: SparkSession, folder: str, k: int = 5, seed: i
     return _score_val(model, data.join(posts.select("post_id"), "post_id"))
 
 
+def train_text_encoder_logreg(spark: SparkSession, folder: str, make_encoder, dim: int, c: float = 0.1,
+                              output: str | None = None) -> DataFrame:
+    """Balanced logistic regression on the user's sentence encoder; validation probabilities."""
+    vectors = embeddings.embed_texts(split_posts(spark, folder), "clean_text", make_encoder, dim)
+    data = cut_lineage(vectors.select("post_id", "label", "split", array_to_vector("embedding").alias("features")))
+    model = models.fit_logreg(_with_balanced_weights(data.filter(F.col("split") == "train")), c, "weight")
+    model.write().save(f"{output or work_folder(spark, 'train_text_encoder_logreg')}/model")
+    return _score_val(model, data)
+
+
 GRID = {
     "ngram_max": (1, 2),
     "min_df": (2, 5),
@@ -227,7 +263,7 @@ def grid_search(spark: SparkSession, folder: str, k: int = 5, seed: int = 42, pa
     saved with its parameters.
     """
     train = split_posts(spark, folder, seed).filter(F.col("split") == "train").select("post_id", "clean_text", "label")
-    folds = sampling.stratified_folds(train.select("post_id", "label"), k=k, seed=seed).select("post_id", "fold")
+    folds = _training_folds(spark, folder, k, seed)
     rows = cut_lineage(train.join(folds, "post_id"))
     cands = grid_candidates()
     feature_keys = sorted({(c["ngram_max"], c["min_df"], c["max_df"]) for c in cands}, key=str)
@@ -288,21 +324,27 @@ def _summary_row(model_key: str, preds: DataFrame) -> DataFrame:
 def train_experiment(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Whole run: prepare, split, tune, fit the four classic models, evaluate and save everything.
 
-    Each model gets its folder (model, vocabulary, validation outcomes and
-    error slices); a summary table of all models is written as JSON.
+    The posts first pass the intake checks. Each model gets its folder
+    (model, vocabulary, parameters, validation outcomes and error slices); a
+    summary table of all models is written as JSON.
     """
     out = output or work_folder(spark, "train_experiment")
+    ingest_labelled_corpus(spark, folder, f"{out}/corpus")
     grid = grid_search(spark, folder, output=f"{out}/grid_search")
-    best = grid.filter("is_best").first()["params"]
+    best = grid_candidates()[grid.filter("is_best").first()["candidate"]]
+    tuned = {"c": best["C"], "balanced": best["class_weight"] == "balanced",
+             **{name: best[name] for name in ("ngram_max", "min_df", "max_df")}}
     runs = {
-        "logreg_tfidf": lambda o: train_logreg(spark, folder, float(best["C"]), o),
-        "hybrid_logreg": lambda o: train_hybrid_logreg(spark, folder, 1.0, False, o),
-        "linear_svm": lambda o: train_calibrated_svm(spark, folder, output=o),
-        "random_forest_svd": lambda o: train_random_forest(spark, folder, output=o),
+        "logreg_tfidf": (train_logreg, tuned),
+        "hybrid_logreg": (train_hybrid_logreg, {"c": 1.0, "balanced": False}),
+        "linear_svm": (train_calibrated_svm, {"c": 1.0, "k": 5}),
+        "random_forest_svd": (train_random_forest, {"k": 10, "trees": 200, "depth": 10}),
     }
     summaries = []
-    for key, run in runs.items():
-        preds = run(f"{out}/{key}")
+    for key, (train, parameters) in runs.items():
+        preds = train(spark, folder, output=f"{out}/{key}", **parameters)
+        spark.createDataFrame([(name, str(value)) for name, value in parameters.items()],
+                              "parameter string, value string").write.json(f"{out}/{key}/parameters")
         preds.write.mode("errorifexists").parquet(f"{out}/{key}/validation_predictions")
         preds = spark.read.parquet(f"{out}/{key}/validation_predictions")
         tagged = metrics.tag_outcomes(preds.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
