@@ -8,6 +8,7 @@ uses mid-ranks, which counts a tie as one half.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -240,3 +241,44 @@ def macro_metrics(counts: DataFrame, by: list[str], label: str = "label", predic
 def write_error_slices(slices: DataFrame, path: str, by: list[str]) -> None:
     """One folder per slice and group value, in a single partitioned write."""
     slices.write.mode("errorifexists").partitionBy("slice", *by).parquet(path)
+
+
+def sign_test(only_a: Column, only_b: Column) -> Column:
+    """Exact two-sided sign test: how likely so uneven a split of ``only_a + only_b`` fair coin tosses is."""
+    @F.pandas_udf("double")
+    def p_value(a: pd.Series, b: pd.Series) -> pd.Series:
+        import math
+
+        def one(x: int, y: int) -> float:
+            tosses, fewer = x + y, min(x, y)
+            top = math.exp(math.lgamma(tosses + 1) - math.lgamma(fewer + 1) - math.lgamma(tosses - fewer + 1)
+                           - tosses * math.log(2))
+            total = term = 1.0
+            for heads in range(fewer, 0, -1):  # each smaller count of heads, relative to the largest
+                term *= heads / (tosses - heads + 1)
+                total += term
+                if term < 1e-18 * total:
+                    break
+            return round(min(1.0, 2 * top * total), 12)  # the logarithms leave an error in the last digits
+        return pd.Series([one(int(x), int(y)) for x, y in zip(a, b)], dtype="float64")
+    return p_value(only_a, only_b)
+
+
+def model_pairs(rows: DataFrame, id_col: str = "post_id", model: str = "model_key") -> DataFrame:
+    """Every two models compared on the rows that both have scored.
+
+    The models of one row are gathered, of which there are few, and paired
+    there; the pairs are counted with partial aggregation, so the scores are
+    shuffled once.
+    """
+    right = (F.col("prediction") == F.col("label")).alias("right")
+    scored = rows.groupBy(id_col).agg(F.collect_list(F.struct(F.col(model).alias("model"), right)).alias("_m"))
+    pairs = scored.select(F.explode("_m").alias("a"), "_m").select("a", F.explode(
+        F.filter("_m", lambda other: other["model"] > F.col("a.model"))).alias("b"))
+    a, b = F.col("a.right"), F.col("b.right")
+    counted = pairs.groupBy(F.col("a.model").alias("model_a"), F.col("b.model").alias("model_b")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(a & b).alias("n_both_right"), F.count_if(a & ~b).alias("n_only_a"),
+        F.count_if(~a & b).alias("n_only_b"), F.count_if(~a & ~b).alias("n_both_wrong"))
+    return counted.withColumns({
+        "accuracy_gain": (F.col("n_only_a") - F.col("n_only_b")) / F.col("n"),
+        "p_value": F.round(sign_test(F.col("n_only_a"), F.col("n_only_b")), 6)})

@@ -26,6 +26,11 @@ def confusion_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.confusion_matrix(scored_posts(spark, folder), BY_MODEL)
 
 
+def compare_model_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of two models is right more often on the posts that both scored, and whether chance explains it."""
+    return metrics.model_pairs(scored_posts(spark, folder, keep=("post_id",)))
+
+
 def classification_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per model, n, accuracy and class-1 precision, recall and F1."""
     return metrics.classification_metrics(scored_posts(spark, folder), BY_MODEL)
