@@ -188,28 +188,45 @@ def encoder(tokenizer_file: str, known_words: int = 1_000_000) -> Callable[[list
         plain = [w for w in words if w.isalpha() and w.islower()]
         known.update((w, pack(t.id for t in model.tokenize(w.decode()))) for w in plain)
         words = [w for w in words if w not in known]
+        letters = [w for w in words if w.decode().isalpha()]
+        for start in range(0, len(letters), 5_000):
+            some = letters[start:start + 5_000]
+            # One text of all words costs a third of a text for each.
+            found = tokenizer.encode(b" ".join(some).decode(), add_special_tokens=False)
+            ends = np.cumsum(np.bincount(found.word_ids)) * 4
+            if len(ends) == len(some):  # else the tokenizer splits a word, and each is encoded on its own below
+                packed = pack(found.ids)
+                known.update((w, packed[a:b]) for w, a, b in zip(some, [0, *ends.tolist()], ends.tolist()))
+        words = [w for w in words if w not in known]
         for start in range(0, len(words), 20_000):
             some = words[start:start + 20_000]
             found = tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
             known.update((w, pack(e.ids)) for w, e in zip(some, found))
 
+    def ends_before_stops(stem: bytes) -> bool:
+        if stem.isascii():
+            return stem.isalpha()
+        # A capital dotted I becomes a letter and a mark, which joins the stops; so do letters that are newer
+        # than the tokenizer's Unicode tables, of which Latin, Greek and Cyrillic have none up to here.
+        text = stem.decode().lower()
+        return text.isalpha() and max(text) < "\u0530"
+
     def encode(texts: list[bytes]) -> list[bytes]:
         if len(known) > known_words:
             known.clear()
         split = [t.split() for t in texts]
         # Plain words in capitals or before a stop have the ids of the word in lower case and of the stops.
-        parts, whole = {}, set()
+        # Only those two are remembered: they are far fewer than the words as written.
+        ids, parts = {}, {}
         for word in set().union(*split):
-            if word not in known:
+            if word in known:
+                ids[word] = known[word]
+            else:
                 stem = word.rstrip(b".,;:!?#$%&*")
-                if stem.isalpha() or not stem.isascii() and stem.decode().isalpha():
-                    parts[word] = stem.lower(), word[len(stem):]
-                    whole.update(parts[word])
-                else:
-                    whole.add(word)
-        learn([w for w in whole if w not in known])
-        known.update((word, known[stem] + known[stops]) for word, (stem, stops) in parts.items())
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+                parts[word] = (stem.lower(), word[len(stem):]) if ends_before_stops(stem) else (word, b"")
+        learn([w for w in {part for pair in parts.values() for part in pair} if w not in known])
+        ids.update((word, known[stem] + known[stops]) for word, (stem, stops) in parts.items())
+        return [b"".join(map(ids.__getitem__, words)) for words in split]
 
     return encode
 

@@ -128,6 +128,19 @@ def test_token_files_hold_the_library_encoding_in_order(spark, documents, tokeni
     assert got == [(i, [*plain.encode(t or "", add_special_tokens=False).ids, 1]) for i, t in want]
 
 
+def test_encoder_agrees_with_the_library_on_every_letter(tokenizer_file):
+    from tokenizers import Tokenizer
+
+    letters = [c for c in map(chr, range(0x20000)) if c.isalpha()]
+    texts = [f"{a}n{b} {b}.{a} {a}{b}!? {b}'s" for a, b in zip(letters, letters[1:])]
+    texts += ["e\u0301 E\u0301.", "ΟΔΟΣ. ΣΑΣ", "İı", "a\u00a0b", "12.5% x2", "<|endoftext|>.", "it's IT'S.", "\x00 \x1c"]
+    encode, plain = token_store.encoder(tokenizer_file, 20_000), Tokenizer.from_file(tokenizer_file)
+    for start in range(0, len(texts), 9_000):
+        some = texts[start:start + 9_000]
+        want = [e.ids for e in plain.encode_batch(some, add_special_tokens=False)]
+        assert [np.frombuffer(b, "<u4").tolist() for b in encode([t.encode() for t in some])] == want
+
+
 def test_archives_round_trip(spark):
     html = ["<p>é</p>", "", None, "<p>é</p>", "x" * 300_000, "\r\n\r\n", "<p>é</p>", ""]
     pages = [(i, None if i == 4 else f"http://a.example/ü?q={i}\n", h) for i, h in enumerate(html)]
