@@ -4,8 +4,9 @@ Each workbook is a zip of XML parts. Files are listed by Spark's binary-file
 source and decoded on the executors, one workbook per task, with the standard
 library only: the sheet named by the caller, or else the first sheet of the
 workbook, is read; its first row is the header. Columns are matched to the
-declared schema by name (trimmed, any case); every value is read as text, as
-the spreadsheet shows it, and cast to the declared type by Spark afterwards.
+declared schema by name (trimmed, any case); every value is read as text and
+cast to the declared type by Spark afterwards. Numbers that the spreadsheet
+shows as dates are read as ISO dates, with the time if they have one.
 A workbook that lacks a required column fails the job with its path.
 """
 
@@ -33,7 +34,29 @@ def sheet_reader():
 
         return re.sub(r"_x([0-9A-Fa-f]{4})_", lambda m: chr(int(m.group(1), 16)), text)
 
-    def _cell_text(cell, shared: list[str]) -> str | None:
+    def _date_styles(styles) -> set[str]:
+        """Numbers of the cell styles whose number format shows a day or a year."""
+        import re
+
+        # Built-in formats with a date: 14 to 17 and 22.
+        dates = {"14", "15", "16", "17", "22"}
+        for custom in styles.iter(f"{{{NS_MAIN}}}numFmt"):
+            # Quoted text, escaped characters and bracketed colours or locales are not part of the pattern.
+            pattern = re.sub(r'"[^"]*"|\\.|\[[^\]]*\]', "", custom.get("formatCode", ""))
+            if re.search("[dy]", pattern, re.IGNORECASE):
+                dates.add(custom.get("numFmtId"))
+        cell_styles = styles.find(f"{{{NS_MAIN}}}cellXfs")
+        return {str(i) for i, x in enumerate(() if cell_styles is None else cell_styles) if x.get("numFmtId") in dates}
+
+    def _date_text(days: float, from_1904: bool) -> str:
+        import datetime as dt
+
+        # The 1900 calendar counts a 29 February 1900, which never was, so earlier days are one further on.
+        start = dt.datetime(1904, 1, 1) if from_1904 else dt.datetime(1899, 12, 31 if days < 60 else 30)
+        moment = start + dt.timedelta(milliseconds=round(days * 86_400_000))
+        return moment.date().isoformat() if moment.time() == dt.time() else moment.isoformat(" ")
+
+    def _cell_text(cell, shared: list[str], date_styles: set[str], from_1904: bool) -> str | None:
         kind = cell.get("t")
         if kind == "inlineStr":
             return _unescape("".join(t.text or "" for t in cell.iter(f"{{{NS_MAIN}}}t")))
@@ -44,6 +67,9 @@ def sheet_reader():
             return shared[int(v.text)]
         if kind == "b":
             return "TRUE" if v.text == "1" else "FALSE"
+        # Spreadsheets show no date for numbers outside the years 1900 to 9999.
+        if kind in (None, "n") and cell.get("s") in date_styles and 0 <= float(v.text) < 2_957_000:
+            return _date_text(float(v.text), from_1904)
         return _unescape(v.text)
 
     def _column_index(ref: str) -> int:
@@ -77,6 +103,9 @@ def sheet_reader():
                 sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
                 for si in sst.iter(f"{{{NS_MAIN}}}si"):
                     shared.append(_unescape("".join(t.text or "" for t in si.iter(f"{{{NS_MAIN}}}t"))))
+            date_styles = _date_styles(ET.fromstring(z.read("xl/styles.xml"))) if "xl/styles.xml" in names else set()
+            settings = book.find(f"{{{NS_MAIN}}}workbookPr")
+            from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
             sheet = ET.fromstring(z.read(part))
         rows: list[list[str | None]] = []
         for row in sheet.iter(f"{{{NS_MAIN}}}row"):
@@ -85,7 +114,7 @@ def sheet_reader():
                 col = _column_index(cell.get("r", "")) if cell.get("r") else i
                 while len(values) < col:
                     values.append(None)
-                values.append(_cell_text(cell, shared))
+                values.append(_cell_text(cell, shared, date_styles, from_1904))
             rows.append(values)
         return chosen[0], rows
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import io
 import os
+import zipfile
 
 import pytest
 from pyspark.sql import types as T
@@ -43,3 +46,36 @@ def test_missing_required_column_fails(spark, out_dir):
     _write(f"{out_dir}/c.xlsx", [("datos", [["user_id", "tweet_text"], ["1", "hola"]])])
     with pytest.raises(Exception, match="missing required columns"):
         read_workbooks(spark, out_dir, SCHEMA).collect()
+
+
+def _workbook_with_dates(calendar: str) -> bytes:
+    """A made-up workbook whose cells are numbers in styles 0 (general), 1 (date), 2 (date and time) and 3 (weight)."""
+    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    styles = (f'<styleSheet {main}><numFmts><numFmt numFmtId="164" formatCode="[$-40A]dd/mm/yyyy\\ hh:mm"/>'
+              '<numFmt numFmtId="165" formatCode="0.0&quot; dry kg&quot;"/></numFmts><cellXfs><xf numFmtId="0"/>'
+              '<xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>')
+    names = "".join(f'<c t="inlineStr"><is><t>{n}</t></is></c>' for n in ("n", "day", "moment", "weight"))
+    rows = [(1, 45292, 45292.75, 45292), (2, 1, 61, 0.5)]
+    cells = "".join("<row>" + "".join(f'<c s="{s}"><v>{v}</v></c>' for s, v in enumerate(r)) + "</row>" for r in rows)
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(workbook_bytes([("datos", [])]))) as old, zipfile.ZipFile(out, "w") as new:
+        for name in old.namelist():
+            part = old.read(name).decode()
+            part = part.replace("<sheets>", f"<workbookPr {calendar}/><sheets>")
+            new.writestr(name, part.replace("<sheetData>", f"<sheetData><row>{names}</row>{cells}"))
+        new.writestr("xl/styles.xml", styles)
+    return out.getvalue()
+
+
+@pytest.mark.parametrize("calendar, days", [("", ["2024-01-01", "1900-01-01", "1900-03-01"]),
+                                            ('date1904="1"', ["2028-01-02", "1904-01-02", "1904-03-02"])])
+def test_date_cells_fit_declared_dates(spark, out_dir, calendar, days):
+    os.makedirs(out_dir, exist_ok=True)
+    with open(f"{out_dir}/d.xlsx", "wb") as file:
+        file.write(_workbook_with_dates(calendar))
+    schema = T.StructType([T.StructField("n", T.IntegerType()), T.StructField("day", T.DateType()),
+                           T.StructField("moment", T.TimestampNTZType()), T.StructField("weight", T.DoubleType())])
+    one, two = read_workbooks(spark, out_dir, schema).orderBy("n").collect()
+    first, second, third = map(dt.datetime.fromisoformat, days)
+    assert tuple(one)[:4] == (1, first.date(), first.replace(hour=18), 45292.0)
+    assert tuple(two)[:4] == (2, second.date(), third, 0.5)
