@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 from xxhash import xxh64_intdigest
 
-from tamiz.llm.batches import map_texts
+from tamiz.llm.batches import free_name, map_texts
 from tamiz.llm.components import connected_components
 from tamiz.session import cut_lineage, work_folder
 
@@ -159,11 +159,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
                            max_bits: int = 3) -> DataFrame:
-    """The rows of ``docs`` without near duplicates of a smaller id; columns unchanged.
+    """One row of each group of near duplicates, that with the smallest id; columns unchanged.
 
-    Rows that repeat one id are one document and stay or go together. Rows with a NULL id stay.
+    Every row counts by itself, also if its id repeats or is NULL. Of several rows with the smallest id any one
+    stays, and one with a NULL id only if its group has no other.
     """
-    groups = near_duplicates(docs, id_col, text_col, shingle, max_bits)
-    path = work_folder(docs.sparkSession, "near_duplicates_removed")
-    groups.filter(F.col(id_col) != F.col("component_id")).select(id_col).distinct().write.parquet(path)
-    return docs.join(docs.sparkSession.read.parquet(path), id_col, "left_anti").select(*docs.columns)
+    spark, folder = docs.sparkSession, work_folder(docs.sparkSession, "near_duplicates_removed")
+    key, place = free_name(docs, "row_key"), free_name(docs, "row_place")
+    # Rows are numbered once and written, as another reading of ``docs`` could number them otherwise.
+    docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    placed = rows.select(F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"),
+                                  F.col(key).alias("key")).alias(place), text_col)
+    groups = near_duplicates(placed, place, text_col, shingle, max_bits)
+    groups.filter(F.col(place) != F.col("component_id")).select(F.col(place)["key"].alias(key)).write.parquet(
+        f"{folder}/removed")
+    return rows.join(spark.read.parquet(f"{folder}/removed"), key, "left_anti").select(*docs.columns)

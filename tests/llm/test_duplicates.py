@@ -81,6 +81,12 @@ def test_near_duplicates_match_all_pairs(documents):
     assert {r.doc_id for r in kept.collect()} == set(want.values())
 
 
+def test_one_row_of_each_group_stays_when_ids_repeat(documents):
+    rows = [(1, "red"), (1, "red"), (2, "Red"), (2, "green"), (2, "blue"), (3, "blue"), (None, "blue"), (None, "grey")]
+    kept = simhash.keep_one_of_each_group(documents(rows)).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [("blue", 2), ("green", 2), ("grey", None), ("red", 1)]
+
+
 def test_links_find_every_close_pair_with_and_without_tiles(spark):
     rng = np.random.default_rng(5)
     centres = rng.integers(0, 2**63, 40, dtype=np.uint64)
