@@ -16,8 +16,8 @@ homes is found at the larger one, which halves the copies.
 
 Equal fingerprints are one node from the start, so exact copies never meet. An
 anchor passes on no pairs but a spanning forest of its links, at most one link
-per fingerprint. Anchors with very many fingerprints are split into tiles that
-are compared in tasks of their own.
+per fingerprint. The fingerprints of a crowded anchor are dealt into blocks, and
+every two blocks meet in a task of their own, which bounds what a task holds.
 
 NULL and empty texts have no shingles: their fingerprint is 0, linked like any
 other. Texts shorter than a shingle are one shingle. NULL ids take part and
@@ -125,17 +125,21 @@ def _compare(max_bits: int):
 def link_fingerprints(nodes: DataFrame, max_bits: int = 3, tile: int = 20_000) -> DataFrame:
     """Links ``a``, ``b`` between distinct fingerprints, enough to connect all that differ in ``max_bits`` or fewer.
 
-    ``nodes`` holds distinct fingerprints. At most 3 bits are supported.
+    ``nodes`` holds distinct fingerprints. At most 3 bits are supported. A task compares about ``2 * tile``
+    fingerprints at a time.
     """
     if not 0 <= max_bits <= 3:
         raise ValueError("anchors on two halves find up to 3 differing bits")
     visits = cut_lineage(nodes.select("fingerprint").mapInArrow(_visits, "anchor long, fingerprint long, home boolean"))
-    crowded = cut_lineage(visits.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / tile).alias("tiles")).filter("tiles > 1"))
-    own = F.pmod(F.xxhash64("fingerprint"), F.col("tiles"))
+    crowded = cut_lineage(visits.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / tile).alias("blocks")).filter("blocks > 1"))
     # At most one row per `tile` visits, so the table of crowded anchors stays small.
-    tiled = visits.join(F.broadcast(crowded), "anchor", "left").withColumn("tiles", F.coalesce("tiles", F.lit(1)))
-    tiled = tiled.withColumn("tile", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))).select(
-        "anchor", "tile", "fingerprint", (F.col("home") & (F.col("tile") == own)).alias("home"))
+    dealt = visits.join(F.broadcast(crowded), "anchor", "left").withColumn(
+        "block", F.pmod(F.xxhash64("fingerprint"), F.col("blocks")))
+    # A tile is a pair of blocks, so two members of one block meet in any of its tiles.
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: other != F.col("block"))
+    pairs = F.transform(others, lambda other: F.least(other, "block") * F.col("blocks") + F.greatest(other, "block"))
+    tiled = dealt.select("anchor", F.explode(F.coalesce(pairs, F.array(F.lit(0).cast("long")))).alias("tile"),
+                         "fingerprint", "home")
     met = tiled.repartition("anchor", "tile").sortWithinPartitions("anchor", "tile")
     return met.mapInArrow(_compare(max_bits), "a long, b long")
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import functions as F
 
@@ -102,6 +104,18 @@ def test_links_find_every_close_pair_with_and_without_tiles(spark):
         assert plain_components(sorted(prints), lambda a, b: frozenset((a, b)) in pairs) == want
 
 
+def test_no_task_holds_all_fingerprints_of_a_crowded_anchor(spark, monkeypatch):
+    def sizes(max_bits):
+        def run(batches):
+            met = Counter(x for b in batches for x in zip(b.column(0).to_pylist(), b.column(1).to_pylist()))
+            yield pa.RecordBatch.from_arrays([pa.array(met.values(), pa.int64())] * 2, names=["a", "b"])
+        return run
+
+    monkeypatch.setattr(simhash, "_compare", sizes)
+    nodes = spark.range(4_000).select(F.shiftleft("id", 31).alias("fingerprint"))
+    assert simhash.link_fingerprints(nodes, tile=500).agg(F.max("a")).first()[0] < 1_500
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(20, 60)] + [(7, 7), (21, 7), (300, 301)]
     got = {r.node: r.root for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
