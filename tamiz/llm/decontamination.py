@@ -1,10 +1,10 @@
 """Benchmark decontamination with suffix arrays over the training text.
 
 Texts are sequences of words: runs of letters and digits, A-Z in lower case,
-all characters beyond ASCII counted as letters. The benchmark is read in
-blocks of bounded size; each block goes to all tasks, which see every training
-document exactly once per block. A task treats the documents of one piece as a
-shard:
+all characters beyond ASCII counted as letters. The benchmark is written to the
+shared folder in blocks of bounded size. A task gathers some documents, passes
+them through one block after the other, and holds a single block at a time. It
+treats the documents of one piece as a shard:
 
 1. Words become numbers of the block's vocabulary, 0 for all others.
 2. The shard's suffixes are sorted by their first words: its suffix array. A
@@ -22,6 +22,8 @@ name them; NULL texts have no words. Items that repeat an id count as one item.
 
 from __future__ import annotations
 
+import pickle
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,10 +32,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from tamiz.llm import shared_files
 from tamiz.llm.batches import free_name, text_chunks
+from tamiz.operators.ordering import running_sum
+from tamiz.session import work_folder
 
-#: Characters of benchmark text that go to the tasks at once.
+#: Characters of benchmark text that a task holds at once.
 BLOCK_CHARS = 16_000_000
+#: Bytes of documents that a task gathers before it passes them through the blocks.
+GATHERED_BYTES = 32 << 20
 _WORD_BYTES = bytes(
     c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 MATCH = StructType([StructField("item_id", StringType()), StructField("item_word", LongType()),
@@ -118,17 +125,38 @@ class BenchmarkBlock:
 
 
 def benchmark_blocks(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text",
-                     window: int = 13) -> Iterator[BenchmarkBlock]:
-    """The benchmark in blocks of at most ``BLOCK_CHARS`` characters, or one longer item."""
-    items, size = [], 0
-    rows = benchmark.filter(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
-    for r in rows.select(F.col(id_col).cast("string"), F.col(text_col)).toLocalIterator():
-        if items and size + len(r[1]) > BLOCK_CHARS:
-            yield BenchmarkBlock(items, window)
-            items, size = [], 0
-        items.append((r[0], r[1]))
-        size += len(r[1])
-    yield BenchmarkBlock(items, window)
+                     window: int = 13) -> list[str]:
+    """Write the benchmark in blocks and return their files.
+
+    A block has at most ``BLOCK_CHARS`` characters and one item more. Each is made by a task of its own.
+    """
+    folder = work_folder(benchmark.sparkSession, "benchmark")
+    items = benchmark.filter(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
+        F.col(id_col).cast("string").alias("item"), F.col(text_col).alias("text"),
+        F.length(text_col).cast("long").alias("size"), F.monotonically_increasing_id().alias("row"))
+    placed = running_sum(items, [], ["row"], "size", "through").select(
+        "item", "text", F.floor((F.col("through") - F.col("size")) / BLOCK_CHARS).alias("block"))
+
+    def build(rows: pa.Table) -> pa.Table:
+        path = f"{folder}/{uuid.uuid4().hex}.block"
+        block = BenchmarkBlock(list(zip(rows["item"].to_pylist(), rows["text"].to_pylist())), window)
+        with shared_files.create(path) as file:
+            pickle.dump(block, file, pickle.HIGHEST_PROTOCOL)
+        return pa.table({"path": [path]})
+
+    return [r.path for r in placed.groupBy("block").applyInArrow(build, "path string").collect()]
+
+
+_loaded: dict[str, BenchmarkBlock] = {}
+
+
+def load_block(path: str) -> BenchmarkBlock:
+    """The block of a file; a Python worker keeps the last one."""
+    if path not in _loaded:
+        _loaded.clear()
+        with shared_files.open_at(path) as file:
+            _loaded[path] = pickle.load(file)
+    return _loaded[path]
 
 
 def find_matches(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", window: int = 13,
@@ -139,28 +167,36 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     Blocks are passed one after the other inside the same tasks: rows are
     neither shuffled nor joined. Names already taken get underscores appended.
     """
-    spark, columns = docs.sparkSession, docs.columns
+    columns = docs.columns
     words_name, matches_name = free_name(docs, words_name), free_name(docs, matches_name)
     text_at, n = columns.index(text_col), len(columns)
-    out = docs.withColumns({words_name: F.lit(0).cast("long"), matches_name: F.array().cast(ArrayType(MATCH))})
     schema = StructType([*docs.schema, StructField(words_name, LongType()), StructField(matches_name, ArrayType(MATCH))])
     kind = pa.list_(pa.struct([("item_id", pa.string()), ("item_word", pa.int64()), ("doc_word", pa.int64()),
                                ("n_words", pa.int64())]))
 
-    def search(shared):
-        def run(batches):
-            block = shared.value
-            for piece, texts in text_chunks(batches, text_at):
-                sizes, found = block.matches(texts)
-                earlier = piece.column(n + 1).to_pylist()
-                lists = [old + [dict(zip(MATCH.names, m)) for m in new] for old, new in zip(earlier, found)]
-                yield pa.RecordBatch.from_arrays([*piece.columns[:n], pa.array(sizes, pa.int64()), pa.array(lists, kind)],
-                                                 names=schema.names)
-        return run
-
-    for block in benchmark_blocks(benchmark, item_id_col, item_text_col, window):
-        out = out.mapInArrow(search(spark.sparkContext.broadcast(block)), schema)
-    return out
+    paths = benchmark_blocks(benchmark, item_id_col, item_text_col, window)
+
+    def search(pieces: list[tuple[pa.RecordBatch, list[bytes]]]) -> Iterator[pa.RecordBatch]:
+        found: list[list[list[dict]]] = [[[] for _ in texts] for _, texts in pieces]
+        for path in paths:
+            for (_, texts), lists in zip(pieces, found):
+                for old, new in zip(lists, load_block(path).matches(texts)[1]):
+                    old += [dict(zip(MATCH.names, m)) for m in new]
+        for (piece, texts), lists in zip(pieces, found):
+            sizes = pa.array([len(words_of(t)) for t in texts], pa.int64())
+            yield pa.RecordBatch.from_arrays([*piece.columns[:n], sizes, pa.array(lists, kind)], names=schema.names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces, size = [], 0
+        for piece, texts in text_chunks(batches, text_at):
+            pieces.append((piece, texts))
+            size += sum(map(len, texts))
+            if size >= GATHERED_BYTES:
+                yield from search(pieces)
+                pieces, size = [], 0
+        yield from search(pieces)
+
+    return docs.mapInArrow(run, schema)
 
 
 def words_hit(matches: str) -> Column:

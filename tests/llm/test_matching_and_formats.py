@@ -61,6 +61,14 @@ def test_overlap_matches_brute_force_in_one_or_many_blocks(spark, documents, mon
     assert {r.doc_id for r in clean.collect()} == {i for i, (n, h, _) in want.items() if not (h and 20 * h >= n)}
 
 
+def test_many_blocks_pass_through_one_step_each_from_its_own_file(spark, documents, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 10)
+    benchmark = spark.createDataFrame([(i, f"item number {i}") for i in range(9)], "item_id long, text string")
+    found = decontamination.find_matches(documents([(1, "an item number 7"), (2, "item number 1 item number 8")]), benchmark)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert {r.doc_id: sorted(m.item_id for m in r.matches) for r in found.collect()} == {1: ["7"], 2: ["1", "8"]}
+
+
 def test_no_benchmark_and_no_documents(spark, documents):
     none = spark.createDataFrame([], "item_id long, text string")
     assert decontamination.remove_contaminated(documents([(1, "a b"), (2, None)]), none).count() == 2
