@@ -238,7 +238,8 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, id_col: str
 
     With ``by_id`` documents are stored in ascending order of their id (NULL
     first), over all shards; else in the order in which they come.
-    ``known_words`` trades a worker's memory for encoding time.
+    ``known_words`` trades a worker's memory for encoding time. Ids are stored
+    with ``digits`` binary digits, or more in shards with an id that needs them.
     The manifest has one row per shard: ``part``, ``shard``, ``path``, ``n_docs``, ``n_tokens``.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -255,8 +256,10 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, id_col: str
         def flush() -> pa.RecordBatch:
             nonlocal shard, size
             path = f"{folder}/part-{part:05d}-{run_id}-{shard:05d}.wavelet"
-            whole = np.frombuffer(b"".join(tokens), "<u4").astype(np.uint16 if digits <= 16 else np.uint32)
-            Shard(ids, np.array([len(t) // 4 for t in tokens]), WaveletMatrix.build(whole, digits)).write(path)
+            whole = np.frombuffer(b"".join(tokens), "<u4")
+            needed = max(digits, int(whole.max()).bit_length())
+            whole = whole.astype(np.uint16 if needed <= 16 else np.uint32)
+            Shard(ids, np.array([len(t) // 4 for t in tokens]), WaveletMatrix.build(whole, needed)).write(path)
             row = {"part": part, "shard": shard, "path": path, "n_docs": len(ids), "n_tokens": len(whole)}
             ids.clear(), tokens.clear()
             shard, size = shard + 1, 0

@@ -136,6 +136,16 @@ def test_token_files_hold_the_library_encoding_in_order(spark, documents, tokeni
     assert got == [(i, [*plain.encode(t or "", add_special_tokens=False).ids, 1]) for i, t in want]
 
 
+def test_ids_beyond_16_binary_digits_are_kept(spark, documents, tmp_path):
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    tokenizer = Tokenizer(models.WordLevel({"small": 5, "large": 70_000, "?": 0}, unk_token="?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+    tokenizer.save(f"{tmp_path}/words.json")
+    manifest = token_store.write_tokens(documents([(1, "small large")], 1), f"{tmp_path}/words.json", work_folder(spark, "test"))
+    assert [token_store.Shard.read(r.path).tokens.to_array().tolist() for r in manifest.collect()] == [[5, 70_000, 1]]
+
+
 def test_encoder_agrees_with_the_library_on_every_letter(tokenizer_file):
     from tokenizers import Tokenizer
 
