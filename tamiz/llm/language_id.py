@@ -93,7 +93,7 @@ class LanguageModel:
             split = [words_of(t) for t in texts]
             learn(split)
             for k, words in enumerate(split):
-                if not words:
+                if not words or not self.languages:
                     names.append(UNDETERMINED)
                     continue
                 total = rows[np.fromiter(map(index.__getitem__, words), np.int64, len(words))].sum(0)
@@ -118,7 +118,7 @@ def fit_language(sample: list[tuple[bytes, str]], dimension: int = 16, buckets:
     Each text gives its whole and one random stretch of 1 to 30 of its words,
     so that short texts are learned too. ``min_confidence`` is the smallest
     confidence from which answers on the calibration part reach ``precision``.
-    Raises ValueError when no text with a letter is given.
+    Without a text with a letter the model knows no language, and every text is undetermined.
     """
     random = np.random.default_rng(seed)
     languages = sorted({y for _, y in sample})
@@ -132,7 +132,7 @@ def fit_language(sample: list[tuple[bytes, str]], dimension: int = 16, buckets:
             found, counts = np.unique(pieces(part, buckets)[0], return_counts=True)
             bags.append((found, (counts / counts.sum()).astype(np.float32), languages.index(language)))
     if not bags:
-        raise ValueError("no labelled text with a letter to learn languages from")
+        return LanguageModel([], np.zeros((buckets, 0)), np.zeros(0))
     held_back = [b for i, b in enumerate(bags) if i // 2 % 5 == 0]
     training = [b for i, b in enumerate(bags) if i // 2 % 5] or held_back
     embedding = (random.standard_normal((buckets, dimension)) / dimension).astype(np.float32)

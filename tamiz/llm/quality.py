@@ -116,9 +116,9 @@ def fit_trees(x: np.ndarray, y: np.ndarray, n_trees: int = 80, depth: int = 4, b
 
 
 def fit_quality(sample: list[tuple[bytes, int]]) -> Trees:
-    """Trees for (text, 0/1) pairs. Raises ValueError for an empty sample."""
+    """Trees for (text, 0/1) pairs. From an empty sample come none, and every text scores 0.5."""
     if not sample:
-        raise ValueError("no labelled text to learn quality from")
+        return Trees(np.zeros((0, 1), np.int64), np.zeros((0, 1)), np.zeros((0, 2)), 0.0)
     return fit_trees(statistics([t for t, _ in sample]), np.array([float(y) for _, y in sample]))
 
 

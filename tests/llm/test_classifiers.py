@@ -67,6 +67,17 @@ def test_odd_texts_are_scored(documents):
     assert found[4].lang_pred == "fr"
 
 
+def test_nothing_to_learn_from(spark, documents, tmp_path):
+    docs = documents([(1, "some words"), (2, None)])
+    assert [r.score for r in quality.score_quality(docs, quality.fit_quality([])).collect()] == [0.5, 0.5]
+    found = language_id.identify_languages(docs, language_id.fit_language([(b"12", "en")])).collect()
+    assert [(r.lang_pred, r.score, r.rejected) for r in found] == [("und", 0, True)] * 2
+    docs.filter("doc_id < 0").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert queries.document_quality(spark, str(tmp_path)).count() == 0
+    assert queries.document_languages(spark, str(tmp_path)).count() == 0
+
+
 def test_trees_fit_an_interaction_and_constant_labels():
     x = np.random.default_rng(0).random((2000, 3))
     y = ((x[:, 0] > 0.5) != (x[:, 1] > 0.5)).astype(float)
