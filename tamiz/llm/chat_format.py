@@ -9,7 +9,8 @@ the loss covers it.
 Control strings inside texts are escaped, so the marks of a formatted
 conversation are always its own: every ``<|`` in a text gets a backslash between
 its two characters, one more if there are some already. :func:`unescape`
-takes one away again and gives back any text exactly.
+takes one away again and gives back any text exactly. Roles stand on one line,
+so their line breaks are written as ``\\n`` and ``\\r``, and backslashes as ``\\b``.
 
 All steps are DataFrame operations. The role before each turn is found through
 exact ranks, which spread a single huge conversation over many tasks. NULL
@@ -50,12 +51,26 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*)\\\|", r"<$1|")
 
 
+def _one_line(role: Column) -> Column:
+    """The role without line breaks; every backslash in it begins a mark of two characters."""
+    for plain, mark in (("\\", "\\b"), ("\n", "\\n"), ("\r", "\\r")):
+        role = F.replace(role, F.lit(plain), F.lit(mark))
+    return role
+
+
+def _with_lines(role: Column) -> Column:
+    """The role that :func:`_one_line` was given."""
+    for plain, mark in (("\n", "\\n"), ("\r", "\\r"), ("\\", "\\b")):
+        role = F.replace(role, F.lit(mark), F.lit(plain))
+    return role
+
+
 def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate(), conv_col: str = "conv_id",
                  turn_col: str = "turn", role_col: str = "role", text_col: str = "text") -> DataFrame:
     """One row per turn: ``conv_id``, ``position`` (from 1), ``in_order`` and ``segments`` of (text, loss)."""
     rows = turns.select(
         F.col(conv_col).alias("conv_id"), F.col(turn_col).alias("turn"),
-        F.regexp_replace(F.coalesce(F.col(role_col), F.lit("")), r"[\r\n]", " ").alias("role"),
+        F.coalesce(F.col(role_col), F.lit("")).alias("role"),
         F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     # Ranks need a key that is never NULL.
     keyed = rows.withColumn("_key", F.coalesce(F.col("conv_id").cast("string"), F.lit("-")))
@@ -72,7 +87,7 @@ def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate(), conv
 
     no = F.lit(False)
     return seen.select("conv_id", "position", allowed.alias("in_order"), F.array(
-        segment(F.concat(F.lit(template.opening), escape(F.col("role")), F.lit(template.after_role)), no),
+        segment(F.concat(F.lit(template.opening), escape(_one_line(F.col("role"))), F.lit(template.after_role)), no),
         segment(escape(F.col("text")), F.col("role").isin(*template.learned)),
         segment(F.lit(template.closing), no)).alias("segments"))
 
@@ -97,7 +112,7 @@ def read_conversations(joined: DataFrame, template: ChatTemplate = ChatTemplate(
     def parse(part: Column) -> Column:
         head = F.instr(part, template.after_role)
         body = F.substr(part, head + len(template.after_role))
-        return F.struct(unescape(F.substr(part, F.lit(1), head - 1)).alias("role"),
+        return F.struct(_with_lines(unescape(F.substr(part, F.lit(1), head - 1))).alias("role"),
                         unescape(F.substr(body, F.lit(1), F.length(body) - len(template.closing))).alias("text"))
 
     learned = F.concat_ws("", F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: unescape(s["text"])))

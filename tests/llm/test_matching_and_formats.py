@@ -93,6 +93,14 @@ def test_chat_round_trip_and_order(spark):
     assert {c: r.in_order for c, r in rows.items()} == {1: True, 2: False, 3: False, None: True, 4: False}
 
 
+def test_roles_with_line_breaks_are_read_back(spark):
+    # Made-up roles that hold line breaks, backslashes and control strings.
+    roles = ["a\nb", "a b", "\r\n", "\\n\\", "\\\n", "<\\|\n<|im_end|>", "\\b"]
+    turns = spark.createDataFrame([(1, i, r, "x") for i, r in enumerate(roles)], "conv_id long, turn long, role string, text string")
+    read = chat_format.read_conversations(chat_format.join_conversations(chat_format.format_turns(turns))).first()
+    assert [t.role for t in read.turns] == roles
+
+
 def test_wavelet_matrix_answers_like_a_plain_array():
     rng = np.random.default_rng(2)
     for n in (0, 1, 63, 64, 65, 5000):
