@@ -136,8 +136,8 @@ def ranges(rows: Iterator[tuple[str, int, int]]) -> Iterator[tuple[str, int, int
 def read_records(index: DataFrame) -> DataFrame:
     """The records that the rows of ``index`` point at.
 
-    Columns: ``page_id``, ``url``, ``record_type``, ``refers_to``, ``payload_bytes`` and ``payload_digest`` (both
-    of the full payload, for revisits too) and ``payload`` (NULL for revisits).
+    Columns: ``page_id``, ``url``, ``record_type``, ``refers_to``, ``payload_bytes`` and ``payload_digest`` (of the
+    payload as read; for revisits, which have none, as their headers state them) and ``payload`` (NULL for revisits).
     """
     block = F.floor(F.col("offset") / SPLIT_BYTES)
     rows = index.select("path", "offset", "length").repartition("path", block).sortWithinPartitions("path", "offset")
@@ -160,9 +160,10 @@ def read_records(index: DataFrame) -> DataFrame:
             for offset, length in inside:
                 warc, http, payload = parse(data[offset - start:offset - start + length])
                 revisit = warc["WARC-Type"] == "revisit"
+                size, digest = (int(http["Content-Length"]), warc["WARC-Payload-Digest"].removeprefix("sha1:")) \
+                    if revisit else (len(payload), payload_digest(payload))
                 out.append((page_of(warc["WARC-Record-ID"]), warc["WARC-Target-URI"], warc["WARC-Type"],
-                            page_of(warc.get("WARC-Refers-To")), int(http["Content-Length"]),
-                            warc["WARC-Payload-Digest"].removeprefix("sha1:"), None if revisit else payload))
+                            page_of(warc.get("WARC-Refers-To")), size, digest, None if revisit else payload))
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
 
     return rows.mapInArrow(run, "page_id long, url string, record_type string, refers_to long, payload_bytes long, "

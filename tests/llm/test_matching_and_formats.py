@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import os
 import random
@@ -184,6 +185,16 @@ def test_archives_round_trip(spark):
     assert warc.read_records(index.filter("page_id < 0")).count() == 0
 
 
+def test_length_and_digest_come_from_the_payload_read(spark, tmp_path):
+    # A record corrupted for the test: its payload is not the one that its headers describe.
+    plain = gzip.decompress(warc.record(1, "u", b"body", None)).replace(b"\r\n\r\nbody", b"\r\n\r\nbad")
+    member = gzip.compress(plain.replace(b"Content-Length: %d" % (len(warc._HTTP % 4) + 4), b"Content-Length: %d" % (len(warc._HTTP % 4) + 3)))
+    (tmp_path / "one.warc.gz").write_bytes(member)
+    index = spark.createDataFrame([(f"{tmp_path}/one.warc.gz", 0, len(member))], "path string, offset long, length long")
+    read = warc.read_records(index).first()
+    assert (read.payload_bytes, read.payload_digest) == (3, warc.payload_digest(b"bad"))
+
+
 def test_mixture_reaches_its_weights_and_repeats(spark):
     docs = spark.range(40_000).select(
         F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") % 7 + 1).cast("int")).alias("text"),
