@@ -27,7 +27,8 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def text_chunks(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+def text_chunks(batches: Iterator[pa.RecordBatch], column: int,
+                chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Each piece of the batches with the texts of its column number ``column``."""
     for batch in batches:
         texts = batch.column(column).cast(pa.binary())
@@ -35,7 +36,7 @@ def text_chunks(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tupl
         start = 0
         while start < len(ends):
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + CHUNK_BYTES, "right")))
+            stop = max(start + 1, int(np.searchsorted(ends, before + chunk_bytes, "right")))
             piece = texts.slice(start, stop - start).to_pylist()
             yield batch.slice(start, stop - start), [t or b"" for t in piece]
             start = stop

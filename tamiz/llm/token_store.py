@@ -11,10 +11,10 @@ token counts of its documents, the rank counts, and the planes. Tasks write
 shards of bounded size in the order of the documents; a manifest table, written
 by Spark, lists the shards that count.
 
-Each text is encoded once per distinct white-space-separated piece in a task:
-the tokenizer never lets a token span white space. An end id follows every
-document, so NULL and empty texts are one id long. Documents that repeat an id
-are ordered by text.
+Where the tokenizer's own rules keep words apart, each distinct word is encoded
+once; else whole texts are. An end id follows every document, so NULL and empty
+texts are one id long. Documents that repeat an id are ordered by text. An empty
+table gives an empty manifest, and no documents when it is read.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,8 @@ from tamiz.session import work_folder
 
 #: Tokens per shard file: what a task holds in memory at once.
 SHARD_TOKENS = 2_000_000
+#: Bytes of text whose distinct words are encoded together.
+ENCODED_BYTES = 8 << 20
 _WORD = 64  # bits per step of the rank counts
 MANIFEST = "part int, shard int, path string, n_docs long, n_tokens long"
 
@@ -166,67 +169,134 @@ class Shard:
             head["length"]))
 
 
+#: The split of a tokenizer that reads letters, single digits and runs of other characters apart.
+_LETTERS_APART = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_PER_CHARACTER = {"NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents", "BertNormalizer"}
+
+
+def word_rules(tokenizer_json: str) -> tuple[bool, bool]:
+    """What a tokenizer's own file says about words between white space.
+
+    First: whether white space only separates, so that a text's ids are those
+    of its words in a row. Second: whether a word also has the ids of its
+    letters in lower case, followed by those of the stops after them.
+    """
+    config = json.loads(tokenizer_json)
+
+    def steps(part: str, members: str) -> list[dict]:
+        step = config.get(part) or {}
+        return step[members] if step.get("type") == "Sequence" else [step] if step else []
+
+    normal, split = steps("normalizer", "normalizers"), steps("pre_tokenizer", "pretokenizers")
+    kept_apart = all(n["type"] in _PER_CHARACTER or (n["type"] == "Replace" and n["pattern"] == {"Regex": r"\s+"}
+                                                     and n["content"] == " ") for n in normal)
+    first = split[0] if split else {"type": None}
+    letters = (first["type"] == "Split" and first["pattern"] == {"Regex": _LETTERS_APART} and first["invert"]
+               and first["behavior"] == "Removed")
+    later = all(s["type"] == "ByteLevel" and not s["add_prefix_space"] for s in split[1:])
+    plain = not any(c.isspace() for t in config.get("added_tokens", []) for c in t["content"])
+    separates = (kept_apart and later and plain
+                 and (letters or first["type"] in ("Whitespace", "WhitespaceSplit", "BertPreTokenizer")))
+    byte_level = [s["type"] for s in split[1:]] == ["ByteLevel"]
+    return separates, separates and letters and byte_level and any(n["type"] == "Lowercase" for n in normal)
+
+
+def _pack(ids) -> bytes:
+    return array("I", ids).tobytes()
+
+
+def _byte_letters() -> str:
+    """The character that stands for each byte in byte-level vocabularies: itself if printable, else 256 and up."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return "".join(chr(b if b in printable else next(others)) for b in range(256))
+
+
+def _slices(texts: pa.Array) -> list[bytes]:
+    """The values of a string or binary array, several times faster than ``to_pylist``."""
+    whole = pa.concat_arrays([texts]).cast(pa.large_binary())
+    ends = np.frombuffer(whole.buffers()[1], np.int64)[whole.offset:whole.offset + len(whole) + 1].tolist()
+    data = (whole.buffers()[2] or pa.py_buffer(b"")).to_pybytes()
+    return [data[a:b] for a, b in zip(ends, ends[1:])]
+
+
+# Letters that lower-casing maps to letters: Latin without the dotted capital I, and Cyrillic.
+_LETTERS = r"^[a-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{12F}\x{131}-\x{2AF}\x{400}-\x{481}\x{48A}-\x{52F}]+$"
+_STOPS = ".,;:!?#$%&*"
+
+
+def _word_ids(tokenizer, lower: bool, known_words: int) -> Callable[[pa.Array], pa.Array]:
+    """A function from distinct words to their ids. Up to ``known_words`` words, about 200 bytes each, stay known."""
+    known: dict[bytes, bytes] = {}
+    tokenize, table = tokenizer.model.tokenize, _byte_letters()
+
+    def ids_of(words: pa.Array) -> pa.Array:
+        if len(known) > known_words:
+            known.clear()
+        distinct = _slices(words)
+        new = [w for w in distinct if w not in known]
+        for start in range(0, len(new), 20_000):
+            some = new[start:start + 20_000]
+            found = tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+            known.update((w, _pack(e.ids)) for w, e in zip(some, found))
+        return pa.array([known[w] for w in distinct], pa.large_binary())
+
+    def ids_of_letters(words: pa.Array) -> pa.Array:
+        """The same for words of letters, which normalising and splitting leave whole: the model reads them directly."""
+        if len(known) > known_words:
+            known.clear()
+        distinct = _slices(words)
+        for word in distinct:
+            if word not in known:
+                plain = word if word.isascii() else word.decode().lower().encode()
+                known[word] = _pack(t.id for t in tokenize(plain.decode("latin-1").translate(table)))
+        return pa.array([known[w] for w in distinct], pa.large_binary())
+
+    def ids_by_parts(words: pa.Array) -> pa.Array:
+        """Letters in lower case and the stops after them are encoded apart: they are far fewer than whole words."""
+        stems = pc.ascii_rtrim(pc.ascii_lower(words), _STOPS)
+        simple = pc.match_substring_regex(stems, _LETTERS)
+        letters = stems.filter(simple).dictionary_encode()
+        whole = words.filter(simple)
+        stops = pa.array([w[n:] for w, n in zip(_slices(whole), pc.binary_length(letters.dictionary).take(
+            letters.indices).to_pylist())], pa.binary()).dictionary_encode()
+        joined = pc.binary_join_element_wise(
+            ids_of_letters(letters.dictionary).take(letters.indices), ids_of(stops.dictionary).take(stops.indices),
+            pa.scalar(b"", pa.large_binary()))
+        others = ids_of(words.filter(pc.invert(simple)))
+        # Back to the order of ``words``: those of letters come first in the joined array.
+        mask = simple.to_numpy(zero_copy_only=False)
+        place = np.where(mask, np.cumsum(mask) - 1, len(joined) + np.cumsum(~mask) - 1)
+        return pa.concat_arrays([joined, others]).take(pa.array(place))
+
+    return ids_by_parts if lower else ids_of
+
+
 @lru_cache(maxsize=1)
 def encoder(tokenizer_file: str, known_words: int = 1_000_000) -> Callable[[list[bytes]], list[bytes]]:
     """A function from texts to their ids as little-endian 32-bit numbers.
 
-    What it has encoded stays known to later tasks of the same Python worker,
-    until that is more than ``known_words`` words (about 200 bytes each).
+    Where the tokenizer reads words apart, each distinct word of the texts is
+    encoded once and the texts are put together from the words' ids. Words stay
+    known to later tasks of the same Python worker. Any other tokenizer gets
+    whole texts.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    known: dict[bytes, bytes] = {}
-
-    model = tokenizer.model
-
-    def pack(ids) -> bytes:
-        return array("I", ids).tobytes()
-
-    def learn(words: list[bytes]) -> None:
-        # Normalising and splitting leave a lower-case ASCII word as it is, so the model can read it directly.
-        plain = [w for w in words if w.isalpha() and w.islower()]
-        known.update((w, pack(t.id for t in model.tokenize(w.decode()))) for w in plain)
-        words = [w for w in words if w not in known]
-        letters = [w for w in words if w.decode().isalpha()]
-        for start in range(0, len(letters), 5_000):
-            some = letters[start:start + 5_000]
-            # One text of all words costs a third of a text for each.
-            found = tokenizer.encode(b" ".join(some).decode(), add_special_tokens=False)
-            ends = np.cumsum(np.bincount(found.word_ids)) * 4
-            if len(ends) == len(some):  # else the tokenizer splits a word, and each is encoded on its own below
-                packed = pack(found.ids)
-                known.update((w, packed[a:b]) for w, a, b in zip(some, [0, *ends.tolist()], ends.tolist()))
-        words = [w for w in words if w not in known]
-        for start in range(0, len(words), 20_000):
-            some = words[start:start + 20_000]
-            found = tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
-            known.update((w, pack(e.ids)) for w, e in zip(some, found))
-
-    def ends_before_stops(stem: bytes) -> bool:
-        if stem.isascii():
-            return stem.isalpha()
-        # A capital dotted I becomes a letter and a mark, which joins the stops; so do letters that are newer
-        # than the tokenizer's Unicode tables, of which Latin, Greek and Cyrillic have none up to here.
-        text = stem.decode().lower()
-        return text.isalpha() and max(text) < "\u0530"
+    separates, lower = word_rules(tokenizer.to_str())
+    if not separates:
+        return lambda texts: [_pack(e.ids) for e in tokenizer.encode_batch_fast(
+            [t.decode() for t in texts], add_special_tokens=False)]
+    ids_of = _word_ids(tokenizer, lower, known_words)
 
     def encode(texts: list[bytes]) -> list[bytes]:
-        if len(known) > known_words:
-            known.clear()
-        split = [t.split() for t in texts]
-        # Plain words in capitals or before a stop have the ids of the word in lower case and of the stops.
-        # Only those two are remembered: they are far fewer than the words as written.
-        ids, parts = {}, {}
-        for word in set().union(*split):
-            if word in known:
-                ids[word] = known[word]
-            else:
-                stem = word.rstrip(b".,;:!?#$%&*")
-                parts[word] = (stem.lower(), word[len(stem):]) if ends_before_stops(stem) else (word, b"")
-        learn([w for w in {part for pair in parts.values() for part in pair} if w not in known])
-        ids.update((word, known[stem] + known[stops]) for word, (stem, stops) in parts.items())
-        return [b"".join(map(ids.__getitem__, words)) for words in split]
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        words = split.flatten().dictionary_encode()
+        ids = ids_of(words.dictionary).take(words.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64, len(ids) + 1)[split.offsets.to_numpy()].tolist()
+        whole = memoryview(ids.buffers()[2] or b"")
+        return [bytes(whole[a:b]) for a, b in zip(ends, ends[1:])]
 
     return encode
 
@@ -267,7 +337,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, id_col: str
                 ("part", pa.int32()), ("shard", pa.int32()), ("path", pa.string()), ("n_docs", pa.int64()),
                 ("n_tokens", pa.int64())]))
 
-        for piece, texts in text_chunks(batches, 1):
+        for piece, texts in text_chunks(batches, 1, ENCODED_BYTES):
             for doc_id, encoded in zip(piece.column(0).to_pylist(), encode(texts)):
                 ids.append(doc_id)
                 tokens.append(encoded + end)

@@ -168,6 +168,27 @@ def test_encoder_agrees_with_the_library_on_every_letter(tokenizer_file):
         assert [np.frombuffer(b, "<u4").tolist() for b in encode([t.encode() for t in some])] == want
 
 
+def test_other_tokenizers_get_what_they_ask_for(tmp_path):
+    from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
+
+    vocabulary = {"?": 0, "the": 5, "paris": 6, "The": 7, "Paris": 8}
+    cased = Tokenizer(models.WordLevel(vocabulary, unk_token="?"))
+    cased.pre_tokenizer = pre_tokenizers.Whitespace()
+    lowered = Tokenizer(models.WordLevel(vocabulary, unk_token="?"))
+    lowered.normalizer, lowered.pre_tokenizer = normalizers.Lowercase(), pre_tokenizers.WhitespaceSplit()
+    spaced = Tokenizer(models.BPE({c: i for i, c in enumerate("?thePrisĠ")}, [], unk_token="?"))
+    spaced.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    phrases = Tokenizer(models.WordLevel(vocabulary, unk_token="?"))
+    phrases.pre_tokenizer = pre_tokenizers.Whitespace()
+    phrases.add_tokens(["The Paris"])
+    texts = ["The Paris, the paris", "", " The  the\tParis ", "Paris. PARIS"]
+    for name, tokenizer in (("cased", cased), ("lowered", lowered), ("spaced", spaced), ("phrases", phrases)):
+        tokenizer.save(f"{tmp_path}/{name}.json")
+        got = token_store.encoder(f"{tmp_path}/{name}.json")([t.encode() for t in texts])
+        want = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        assert [np.frombuffer(b, "<u4").tolist() for b in got] == want, name
+
+
 def test_archives_round_trip(spark):
     html = ["<p>é</p>", "", None, "<p>é</p>", "x" * 300_000, "\r\n\r\n", "<p>é</p>", ""]
     pages = [(i, None if i == 4 else f"http://a.example/ü?q={i}\n", h) for i, h in enumerate(html)]
