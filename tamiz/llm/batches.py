@@ -27,23 +27,35 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def byte_slices(texts: pa.Array) -> list[bytes]:
+    """The values of a string or binary array, several times faster than ``to_pylist``."""
+    whole = pa.concat_arrays([texts]).cast(pa.large_binary())
+    ends = np.frombuffer(whole.buffers()[1], np.int64)[whole.offset:whole.offset + len(whole) + 1].tolist()
+    data = (whole.buffers()[2] or pa.py_buffer(b"")).to_pybytes()
+    return [data[a:b] for a, b in zip(ends, ends[1:])]
+
+
+def pieces(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
+    """The batch cut so that the sizes of a piece's rows add up to ``limit`` at most, unless it is a single row."""
+    ends, start = np.cumsum(sizes, dtype=np.int64), 0
+    while start < len(ends):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
 def text_chunks(batches: Iterator[pa.RecordBatch], column: int,
                 chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Each piece of the batches with the texts of its column number ``column``."""
     for batch in batches:
-        texts = batch.column(column).cast(pa.binary())
-        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
-        start = 0
-        while start < len(ends):
-            before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + chunk_bytes, "right")))
-            piece = texts.slice(start, stop - start).to_pylist()
-            yield batch.slice(start, stop - start), [t or b"" for t in piece]
-            start = stop
+        sizes = pc.fill_null(pc.binary_length(batch.column(column).cast(pa.binary())), 0)
+        for piece in pieces(batch, sizes.to_numpy(zero_copy_only=False), chunk_bytes):
+            yield piece, [t or b"" for t in piece.column(column).cast(pa.binary()).to_pylist()]
 
 
 def map_texts(docs: DataFrame, text_col: str, keep: dict[str, str], fields: list[StructField],
-              make: Callable[[], Callable[[list[bytes]], list]]) -> DataFrame:
+              make: Callable[[], Callable[[list[bytes]], list]], chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """One row per row of ``docs``: the columns ``keep`` (name to new name), then ``fields``.
 
     ``make`` runs once per task and returns the function from a piece's texts
@@ -55,7 +67,7 @@ def map_texts(docs: DataFrame, text_col: str, keep: dict[str, str], fields: list
 
     def run(batches):
         function = make()
-        for piece, texts in text_chunks(batches, len(keep)):
+        for piece, texts in text_chunks(batches, len(keep), chunk_bytes):
             made = [x if isinstance(x, pa.Array) else pa.array(x) for x in function(texts)]
             yield pa.RecordBatch.from_arrays(piece.columns[:len(keep)] + made, names=schema.names)
 

@@ -6,17 +6,20 @@ Every job runs its operator over the whole table and reduces the real outputs
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tamiz.llm import (chat_format, decontamination, exact_dedup, language_id, mixing, quality, simhash, token_store,
-                       toxicity, warc)
+from tamiz.llm import (chat_format, decontamination, exact_dedup, language_id, lookups, mixing, quality, simhash,
+                       token_alignment, token_store, toxicity, warc)
 from tamiz.llm.samples import hashed_remainder, labelled_sample
+from tamiz.session import work_folder
 from tamiz.sources.tables import read_table
 
 #: Labelled documents on which each classifier is fitted, at most.
@@ -136,3 +139,53 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are exact copies, and which of each group stays."""
     return exact_dedup.exact_duplicates(read_table(spark, folder, "documents"))
+
+
+def _group_texts(batch: pa.RecordBatch, n_a: np.ndarray, n_b: np.ndarray) -> Iterator[memoryview]:
+    """Per row its groups as text: ids with commas, ``|`` between the two tokenizers, ``;`` between groups."""
+    a_ids, b_ids, a_sizes, b_sizes = (
+        batch.column(name).flatten().to_numpy() for name in ("a_ids", "b_ids", "a_sizes", "b_sizes"))
+    a_after, b_after = np.cumsum(a_sizes), np.cumsum(b_sizes)
+    a_end, b_end = np.zeros(len(a_ids), np.int64), np.zeros(len(b_ids), np.int64)
+    a_end[a_after - 1] = b_end[b_after - 1] = 1
+    b_end[np.cumsum(n_b)[n_b > 0] - 1] = 2
+    # Entries: an id followed by ',', then by '|' or ';', then by nothing.
+    highest = int(max(a_ids.max(initial=0), b_ids.max(initial=0))) + 1
+    entries = pa.array([f"{i}{mark}" for mark in (",", "|", ";", "") for i in range(highest)], pa.large_string())
+    order = np.empty(len(a_ids) + len(b_ids), np.int64)
+    order[np.arange(len(a_ids)) + np.repeat(b_after - b_sizes, a_sizes)] = a_end * highest + a_ids
+    order[np.arange(len(b_ids)) + np.repeat(a_after, b_sizes)] = np.array([0, 2, 3])[b_end] * highest + b_ids
+    texts = entries.take(pa.array(order))
+    ends = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1)[np.cumsum([0, *(n_a + n_b)])].tolist()
+    whole = memoryview(texts.buffers()[2] or b"")
+    return (whole[a:b] for a, b in zip(ends, ends[1:]))
+
+
+def alignment_digests(alignments: DataFrame, links: list[list[str]]) -> DataFrame:
+    """Sizes and checksum of every aligned document, and how usual its links are in the whole corpus."""
+    fields = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in token_alignment.bounded(batches):
+            n_a, n_b = (np.diff(batch.column(name).offsets.to_numpy()).astype(np.int64) for name in ("a_ids", "b_ids"))
+            a, b, n_links = token_alignment.linked_ids(batch)
+            count, best = lookups.look_up(links, pa.array(token_alignment.link_key(a, b)), ["n", "best"])
+            through = [np.concatenate([[0], np.cumsum(x)]) for x in (best, count)]
+            ends = np.concatenate([[0], np.cumsum(n_links)])
+            n_best, count_sum = (np.diff(t[ends]) for t in through)
+            digests = [hashlib.sha256(t).hexdigest() if len(t) else "" for t in _group_texts(batch, n_a, n_b)]
+            numbers = [pa.array(x, pa.int64()) for x in (n_a, n_b, n_links, n_links, n_best, count_sum)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *numbers, pa.array(digests, pa.string())],
+                                             names=[*fields, "groups_sha256"])
+
+    return alignments.mapInArrow(run, ", ".join(f"{f} long" for f in fields) + ", groups_sha256 string")
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Every document's byte-level tokens aligned with its piece tokens."""
+    files = tokenizer_folder or os.environ["TOKENIZER_DIR"]
+    out = work_folder(spark, "alignments")
+    token_alignment.align_tokens(read_table(spark, folder, "documents"), os.path.join(files, "byte_bpe_50k.json"),
+                                 os.path.join(files, "piece_bpe_32k.model")).write.parquet(out)
+    alignments = spark.read.parquet(out)
+    return alignment_digests(alignments, lookups.write_lookup(token_alignment.count_links(alignments), "links"))

@@ -35,7 +35,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamiz.llm import shared_files
-from tamiz.llm.batches import text_chunks
+from tamiz.llm.batches import byte_slices, text_chunks
+from tamiz.llm.vocabularies import byte_letters
 from tamiz.operators.ordering import running_sum
 from tamiz.session import work_folder
 
@@ -205,21 +206,6 @@ def _pack(ids) -> bytes:
     return array("I", ids).tobytes()
 
 
-def _byte_letters() -> str:
-    """The character that stands for each byte in byte-level vocabularies: itself if printable, else 256 and up."""
-    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = iter(range(256, 512))
-    return "".join(chr(b if b in printable else next(others)) for b in range(256))
-
-
-def _slices(texts: pa.Array) -> list[bytes]:
-    """The values of a string or binary array, several times faster than ``to_pylist``."""
-    whole = pa.concat_arrays([texts]).cast(pa.large_binary())
-    ends = np.frombuffer(whole.buffers()[1], np.int64)[whole.offset:whole.offset + len(whole) + 1].tolist()
-    data = (whole.buffers()[2] or pa.py_buffer(b"")).to_pybytes()
-    return [data[a:b] for a, b in zip(ends, ends[1:])]
-
-
 # Letters that lower-casing maps to letters: Latin without the dotted capital I, and Cyrillic.
 _LETTERS = r"^[a-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{12F}\x{131}-\x{2AF}\x{400}-\x{481}\x{48A}-\x{52F}]+$"
 _STOPS = ".,;:!?#$%&*"
@@ -228,12 +214,12 @@ _STOPS = ".,;:!?#$%&*"
 def _word_ids(tokenizer, lower: bool, known_words: int) -> Callable[[pa.Array], pa.Array]:
     """A function from distinct words to their ids. Up to ``known_words`` words, about 200 bytes each, stay known."""
     known: dict[bytes, bytes] = {}
-    tokenize, table = tokenizer.model.tokenize, _byte_letters()
+    tokenize, table = tokenizer.model.tokenize, byte_letters()
 
     def ids_of(words: pa.Array) -> pa.Array:
         if len(known) > known_words:
             known.clear()
-        distinct = _slices(words)
+        distinct = byte_slices(words)
         new = [w for w in distinct if w not in known]
         for start in range(0, len(new), 20_000):
             some = new[start:start + 20_000]
@@ -245,7 +231,7 @@ def _word_ids(tokenizer, lower: bool, known_words: int) -> Callable[[pa.Array],
         """The same for words of letters, which normalising and splitting leave whole: the model reads them directly."""
         if len(known) > known_words:
             known.clear()
-        distinct = _slices(words)
+        distinct = byte_slices(words)
         for word in distinct:
             if word not in known:
                 plain = word if word.isascii() else word.decode().lower().encode()
@@ -258,7 +244,7 @@ def _word_ids(tokenizer, lower: bool, known_words: int) -> Callable[[pa.Array],
         simple = pc.match_substring_regex(stems, _LETTERS)
         letters = stems.filter(simple).dictionary_encode()
         whole = words.filter(simple)
-        stops = pa.array([w[n:] for w, n in zip(_slices(whole), pc.binary_length(letters.dictionary).take(
+        stops = pa.array([w[n:] for w, n in zip(byte_slices(whole), pc.binary_length(letters.dictionary).take(
             letters.indices).to_pylist())], pa.binary()).dictionary_encode()
         joined = pc.binary_join_element_wise(
             ids_of_letters(letters.dictionary).take(letters.indices), ids_of(stops.dictionary).take(stops.indices),
