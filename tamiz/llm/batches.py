@@ -17,6 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 CHUNK_BYTES = 1 << 20
+_WORD_BYTES = bytes(
+    c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
+
+
+def words_of(text: bytes) -> list[bytes]:
+    """Runs of letters and digits, A-Z in lower case; all characters beyond ASCII count as letters."""
+    return text.translate(_WORD_BYTES).split()
 
 
 def free_name(df: DataFrame, name: str) -> str:

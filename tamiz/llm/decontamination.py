@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from tamiz.llm import shared_files
-from tamiz.llm.batches import free_name, text_chunks
+from tamiz.llm.batches import free_name, text_chunks, words_of
 from tamiz.operators.ordering import running_sum
 from tamiz.session import work_folder
 
@@ -41,16 +41,10 @@ from tamiz.session import work_folder
 BLOCK_CHARS = 16_000_000
 #: Bytes of documents that a task gathers before it passes them through the blocks.
 GATHERED_BYTES = 32 << 20
-_WORD_BYTES = bytes(
-    c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 MATCH = StructType([StructField("item_id", StringType()), StructField("item_word", LongType()),
                     StructField("doc_word", LongType()), StructField("n_words", LongType())])
 
 
-def words_of(text: bytes) -> list[bytes]:
-    return text.translate(_WORD_BYTES).split()
-
-
 class BenchmarkBlock:
     """Windows of some benchmark items, as rows of word numbers padded to the window's length."""
 

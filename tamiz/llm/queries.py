@@ -13,10 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tamiz.llm import (chat_format, decontamination, exact_dedup, language_id, lookups, mixing, quality, simhash,
+from tamiz.llm import (chat_format, decontamination, exact_dedup, language_id, licenses, lookups, mixing, quality, simhash,
                        token_alignment, token_store, toxicity, warc)
 from tamiz.llm.samples import hashed_remainder, labelled_sample
 from tamiz.session import work_folder
@@ -189,3 +189,24 @@ def aligned_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | Non
                                  os.path.join(files, "piece_bpe_32k.model")).write.parquet(out)
     alignments = spark.read.parquet(out)
     return alignment_digests(alignments, lookups.write_lookup(token_alignment.count_links(alignments), "links"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licenses every document states, and where the plain phrases for them stand.
+
+    ``score`` is the share of the document's words that belong to license wording.
+    """
+    known = licenses.PHRASES + licenses.TEMPLATES
+    label = F.array(*[F.lit(name) for name, _ in known])
+
+    def labels(places: Column) -> Column:
+        return F.concat_ws(",", F.array_sort(F.array_distinct(F.transform(places, lambda p: label[p["template"]]))))
+
+    found = licenses.find_licenses(read_table(spark, folder, "documents")).withColumn(
+        "phrases", F.filter("places", lambda p: p["template"] < len(licenses.PHRASES)))
+    starts = F.transform("phrases", lambda p: p["start"])
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels(F.col("phrases")).alias("base_labels"),
+        labels(F.col("places")).alias("labels"),
+        F.when(F.col("n_words") > 0, F.col("n_covered") / F.col("n_words")).otherwise(0.0).alias("score"))
