@@ -2,7 +2,7 @@
 
 A table that grows with the corpus can be neither broadcast nor held whole by a
 task. It is written once with Spark; a task goes through its blocks one after the
-other and keeps the last one, so a table of one block is read once per worker.
+other and keeps the last ones, so a small table is read once per worker.
 """
 
 from __future__ import annotations
@@ -46,7 +46,8 @@ _loaded: dict[tuple, pa.Table] = {}
 
 def _load(files: list[str]) -> pa.Table:
     if tuple(files) not in _loaded:
-        _loaded.clear()
+        if sum(t.num_rows for t in _loaded.values()) > BLOCK_ROWS // 2:
+            _loaded.clear()
         tables = []
         for path in files:
             with shared_files.open_at(path) as file:

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tamiz.llm import (chat_format, decontamination, exact_dedup, language_id, licenses, lookups, mixing, quality, simhash,
-                       token_alignment, token_store, toxicity, warc)
+from tamiz.llm import (chat_format, collocations, decontamination, exact_dedup, language_id, licenses, lookups, mixing,
+                       quality, simhash, token_alignment, token_store, toxicity, warc)
 from tamiz.llm.samples import hashed_remainder, labelled_sample
 from tamiz.session import work_folder
 from tamiz.sources.tables import read_table
@@ -210,3 +210,8 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
         F.array_max(starts).alias("last_word"), labels(F.col("phrases")).alias("base_labels"),
         labels(F.col("places")).alias("labels"),
         F.when(F.col("n_words") > 0, F.col("n_covered") / F.col("n_words")).otherwise(0.0).alias("score"))
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases that hold together best, for each language of the documents."""
+    return collocations.top_phrases(collocations.mine_phrases(read_table(spark, folder, "documents")))
