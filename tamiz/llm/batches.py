@@ -13,10 +13,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 CHUNK_BYTES = 1 << 20
+ARROW_BYTES = 16 << 20
 _WORD_BYTES = bytes(
     c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
@@ -42,6 +43,13 @@ def byte_slices(texts: pa.Array) -> list[bytes]:
     return [data[a:b] for a, b in zip(ends, ends[1:])]
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark hand a Python task at most ``ARROW_BYTES`` at once, unless the session sets a limit of its own."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, "64MB") in ("64MB", "67108864b"):  # Spark's default
+        spark.conf.set(setting, ARROW_BYTES)
+
+
 def pieces(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
     """The batch cut so that the sizes of a piece's rows add up to ``limit`` at most, unless it is a single row."""
     ends, start = np.cumsum(sizes, dtype=np.int64), 0
@@ -68,6 +76,7 @@ def map_texts(docs: DataFrame, text_col: str, keep: dict[str, str], fields: list
     ``make`` runs once per task and returns the function from a piece's texts
     to one array or list per field.
     """
+    bound_batches(docs.sparkSession)
     kept = [docs[c].alias(new) for c, new in keep.items()]
     narrow = docs.select(*kept, docs[text_col].alias("_text"))
     schema = StructType([narrow.schema[new] for new in keep.values()] + fields)
@@ -84,6 +93,7 @@ def map_texts(docs: DataFrame, text_col: str, keep: dict[str, str], fields: list
 def filter_texts(docs: DataFrame, text_col: str,
                  make: Callable[[], Callable[[list[bytes]], np.ndarray]]) -> DataFrame:
     """The rows of ``docs``, all columns as they are, whose text the made function marks True."""
+    bound_batches(docs.sparkSession)
     column = docs.columns.index(text_col)
 
     def run(batches):

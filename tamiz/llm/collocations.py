@@ -34,14 +34,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tamiz.llm.batches import text_chunks
+from tamiz.llm.batches import bound_batches, text_chunks
 from tamiz.llm.lookups import look_up, write_lookup
 from tamiz.operators.ordering import exact_rank
 from tamiz.session import work_folder
 
 #: Bytes of text parsed together, and word numbers counted together.
-PARSED_BYTES = 8 << 20
-COUNTED_NUMBERS = 4_000_000
+PARSED_BYTES = 4 << 20
+COUNTED_NUMBERS = 2_000_000
 #: Numbers along a tile's side; tiles in the corner of GRID x GRID tiles may be counted densely.
 SIDE = 256
 GRID = 64
@@ -171,6 +171,7 @@ def mine_phrases(docs: DataFrame, min_count: int = 30, longest: int = 4, lang_co
     ``longer``: occurrences of the most frequent phrase that has one word more, NULL if none is frequent; ``n_words``: all
     words of the language.
     """
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
     words = _numbered(count_words(texts).filter((F.col("n") >= min_count) | (F.col("word") == "")), ["lang", "word"])
     sizes = words.filter("word = ''").select("lang", F.col("n").alias("n_words"))

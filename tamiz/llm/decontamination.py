@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from tamiz.llm import shared_files
-from tamiz.llm.batches import free_name, text_chunks, words_of
+from tamiz.llm.batches import bound_batches, free_name, text_chunks, words_of
 from tamiz.operators.ordering import running_sum
 from tamiz.session import work_folder
 
@@ -161,6 +161,7 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     Blocks are passed one after the other inside the same tasks: rows are
     neither shuffled nor joined. Names already taken get underscores appended.
     """
+    bound_batches(docs.sparkSession)
     columns = docs.columns
     words_name, matches_name = free_name(docs, words_name), free_name(docs, matches_name)
     text_at, n = columns.index(text_col), len(columns)

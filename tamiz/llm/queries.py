@@ -10,6 +10,7 @@ import hashlib
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -141,17 +142,22 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.exact_duplicates(read_table(spark, folder, "documents"))
 
 
+@lru_cache(maxsize=1)
+def _numbers_with_marks(stop: int) -> pa.Array:
+    return pa.array([f"{i}{mark}" for mark in (",", "|", ";", "") for i in range(stop)], pa.large_string())
+
+
 def _group_texts(batch: pa.RecordBatch, n_a: np.ndarray, n_b: np.ndarray) -> Iterator[memoryview]:
     """Per row its groups as text: ids with commas, ``|`` between the two tokenizers, ``;`` between groups."""
     a_ids, b_ids, a_sizes, b_sizes = (
-        batch.column(name).flatten().to_numpy() for name in ("a_ids", "b_ids", "a_sizes", "b_sizes"))
+        token_alignment.unpacked(batch.column(name))[0] for name in ("a_ids", "b_ids", "a_sizes", "b_sizes"))
     a_after, b_after = np.cumsum(a_sizes), np.cumsum(b_sizes)
     a_end, b_end = np.zeros(len(a_ids), np.int64), np.zeros(len(b_ids), np.int64)
     a_end[a_after - 1] = b_end[b_after - 1] = 1
     b_end[np.cumsum(n_b)[n_b > 0] - 1] = 2
     # Entries: an id followed by ',', then by '|' or ';', then by nothing.
-    highest = int(max(a_ids.max(initial=0), b_ids.max(initial=0))) + 1
-    entries = pa.array([f"{i}{mark}" for mark in (",", "|", ";", "") for i in range(highest)], pa.large_string())
+    highest = 1 << int(max(a_ids.max(initial=1), b_ids.max(initial=1))).bit_length()
+    entries = _numbers_with_marks(highest)
     order = np.empty(len(a_ids) + len(b_ids), np.int64)
     order[np.arange(len(a_ids)) + np.repeat(b_after - b_sizes, a_sizes)] = a_end * highest + a_ids
     order[np.arange(len(b_ids)) + np.repeat(a_after, b_sizes)] = np.array([0, 2, 3])[b_end] * highest + b_ids
@@ -167,7 +173,7 @@ def alignment_digests(alignments: DataFrame, links: list[list[str]]) -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in token_alignment.bounded(batches):
-            n_a, n_b = (np.diff(batch.column(name).offsets.to_numpy()).astype(np.int64) for name in ("a_ids", "b_ids"))
+            n_a, n_b = (token_alignment.unpacked(batch.column(name))[1] for name in ("a_ids", "b_ids"))
             a, b, n_links = token_alignment.linked_ids(batch)
             count, best = lookups.look_up(links, pa.array(token_alignment.link_key(a, b)), ["n", "best"])
             through = [np.concatenate([[0], np.cumsum(x)]) for x in (best, count)]
@@ -186,7 +192,8 @@ def aligned_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | Non
     files = tokenizer_folder or os.environ["TOKENIZER_DIR"]
     out = work_folder(spark, "alignments")
     token_alignment.align_tokens(read_table(spark, folder, "documents"), os.path.join(files, "byte_bpe_50k.json"),
-                                 os.path.join(files, "piece_bpe_32k.model")).write.parquet(out)
+                                 os.path.join(files, "piece_bpe_32k.model")).write.option(
+        "compression", "zstd").parquet(out)
     alignments = spark.read.parquet(out)
     return alignment_digests(alignments, lookups.write_lookup(token_alignment.count_links(alignments), "links"))
 

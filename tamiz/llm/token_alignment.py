@@ -18,24 +18,27 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField
+from pyspark.sql.types import BinaryType, StructField
 
 from tamiz.llm.batches import byte_slices, map_texts, pieces
 from tamiz.llm.vocabularies import Vocabulary, byte_level, piece_level
 
-#: Bytes of text aligned together, and tokens after which a text goes on in a new lane.
-BATCH_BYTES = 8 << 20
+#: Bytes of text aligned together, bytes of ids read back together, and tokens after which a text goes on in a new lane.
+BATCH_BYTES = 1 << 20
+READ_BYTES = 4 << 20
 LANE_TOKENS = 512
-ALIGNMENT = [StructField(name, ArrayType(IntegerType())) for name in ("a_ids", "b_ids", "a_sizes", "b_sizes")]
-# White space beside white space, or at either end: there a token may reach over a space.
-_WIDE_SPACE = re.compile(rb"^\s|\s$|\s\s| (?:\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|"
-                         rb"\xe3\x80\x80)")
+ALIGNMENT = [StructField(name, BinaryType()) for name in ("a_ids", "b_ids", "a_sizes", "b_sizes")]
+#: Words whose tokens a Python worker remembers, about 200 bytes each.
+KNOWN_WORDS = 300_000
+_SPACES = bytes(32 if c in b"\t\n\x0b\x0c\r" else c for c in range(256))
+_OTHER_SPACE = re.compile(rb" (?:\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80)")
 _KEPT_SPACE = b"\xff"  # no byte of UTF-8
 
 
@@ -69,20 +72,43 @@ def _gather(values: np.ndarray, counts: np.ndarray, which: np.ndarray) -> tuple[
     return values[shift + np.arange(len(shift))], lengths
 
 
-def _encode(vocabulary: Vocabulary, units: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids of all units, their number per unit, and whether the ids give the unit's bytes back."""
-    encoded = vocabulary.encode([u.decode() for u in units])
-    counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    ids = np.fromiter((i for ids in encoded for i in ids), np.int32, int(counts.sum()))
-    entries = vocabulary.entries.take(pa.array(ids))
-    ends = np.frombuffer(entries.buffers()[1], np.int64, len(ids) + 1)[np.cumsum([0, *counts])].tolist()
-    given = (entries.buffers()[2] or pa.py_buffer(b"")).to_pybytes()
-    return ids, counts, np.array([given[a:b] == b" " + u for a, b, u in zip(ends, ends[1:], units)], bool)
+def _has_wide_space(text: bytes) -> bool:
+    """Whether white space stands beside white space or at either end. There a token may reach over a space."""
+    plain = text.translate(_SPACES)
+    return (plain[:1] == b" " or plain[-1:] == b" " or b"  " in plain
+            or any(lead in plain for lead in (b" \xc2", b" \xe1", b" \xe2\x80", b" \xe2\x81", b" \xe3"))
+            and bool(_OTHER_SPACE.search(plain)))
 
 
-def _lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
-    return pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]), pa.array(values, pa.int32())).cast(
-        pa.list_(pa.int32()))
+class KnownWords:
+    """The ids of words under one vocabulary, side by side, and whether they give the word's bytes back."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary, self.lengths = vocabulary, pc.binary_length(vocabulary.entries).to_numpy()
+        self.ids, self.counts, self.same = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, bool)
+
+    def add(self, words: list[bytes]) -> None:
+        encoded = self.vocabulary.encode([w.decode() for w in words])
+        counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32, int(counts.sum()))
+        entries = self.vocabulary.entries.take(pa.array(ids))
+        ends = np.frombuffer(entries.buffers()[1], np.int64, len(ids) + 1)[np.cumsum([0, *counts])].tolist()
+        given = (entries.buffers()[2] or pa.py_buffer(b"")).to_pybytes()
+        same = np.array([given[a:b] == b" " + w for a, b, w in zip(ends, ends[1:], words)], bool)
+        self.ids, self.counts, self.same = (
+            np.concatenate(x) for x in ((self.ids, ids), (self.counts, counts), (self.same, same)))
+
+
+def _packed(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """One binary value of 32-bit numbers per row."""
+    ends = np.concatenate([[0], 4 * np.cumsum(counts)]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(values.astype("<i4"))])
+
+
+def unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of a column of alignments, and how many each row has."""
+    ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1] // 4
+    return np.frombuffer(column.buffers()[2] or b"", "<i4")[ends[0]:ends[-1]], np.diff(ends).astype(np.int64)
 
 
 def aligner(a: Vocabulary, b: Vocabulary) -> Callable[[list[bytes]], list[pa.Array]]:
@@ -90,35 +116,44 @@ def aligner(a: Vocabulary, b: Vocabulary) -> Callable[[list[bytes]], list[pa.Arr
 
     Where neither tokenizer joins words, a word is encoded once for all its places in the texts.
     """
-    a_length, b_length = (pc.binary_length(v.entries).to_numpy() for v in (a, b))
+    numbers: dict[bytes, int] = {}
+    known = KnownWords(a), KnownWords(b)
 
     def align(texts: list[bytes]) -> list[pa.Array]:
-        kept = [t if a.words_apart and b.words_apart and not _WIDE_SPACE.search(t) else t.replace(b" ", _KEPT_SPACE)
-                for t in texts]
+        nonlocal known
+        apart = a.words_apart and b.words_apart
+        kept = [t if apart and not _has_wide_space(t) else t.replace(b" ", _KEPT_SPACE) for t in texts]
         split = pc.split_pattern(pa.array(kept, pa.large_binary()), b" ")
         words = split.flatten().dictionary_encode()
-        units = [u.replace(_KEPT_SPACE, b" ") for u in byte_slices(words.dictionary)]
-        (a_ids, a_counts, a_same), (b_ids, b_counts, b_same) = _encode(a, units), _encode(b, units)
-        unit, n_units = words.indices.to_numpy(), np.diff(split.offsets.to_numpy())
+        units = byte_slices(words.dictionary)
+        if len(numbers) > KNOWN_WORDS or len(known[0].ids) > 10 * KNOWN_WORDS:
+            numbers.clear()
+            known = KnownWords(a), KnownWords(b)
+        new = [u for u in units if u not in numbers]
+        for side in known:
+            side.add([u.replace(_KEPT_SPACE, b" ") for u in new])
+        numbers.update(zip(new, range(len(numbers), len(numbers) + len(new))))
+        unit = np.fromiter(map(numbers.__getitem__, units), np.int64, len(units))[words.indices.to_numpy()]
+        n_units = np.diff(split.offsets.to_numpy())
         doc = np.repeat(np.arange(len(texts)), n_units)
-        broken = np.bincount(doc[~(a_same & b_same)[unit]], minlength=len(texts)) > 0
+        broken = np.bincount(doc[~(known[0].same & known[1].same)[unit]], minlength=len(texts)) > 0
         broken |= np.array([not t for t in texts], bool)
         unit, doc = unit[~broken[doc]], doc[~broken[doc]]
 
-        a_ids, a_runs = _gather(a_ids, a_counts, unit)
-        b_ids, b_runs = _gather(b_ids, b_counts, unit)
+        (a_ids, a_runs), (b_ids, b_runs) = (_gather(side.ids, side.counts, unit) for side in known)
         a_start, b_start = np.cumsum(a_runs) - a_runs, np.cumsum(b_runs) - b_runs
         lane = a_start // LANE_TOKENS
         first = np.flatnonzero((np.diff(doc, prepend=-1) != 0) | (np.diff(lane, prepend=-1) != 0))
-        a_last, b_last = merge_in_lockstep(np.cumsum(a_length[a_ids]), np.cumsum(b_length[b_ids]), a_start[first],
-                                           b_start[first], np.append(a_start[first][1:], len(a_ids)))
+        a_last, b_last = merge_in_lockstep(
+            np.cumsum(known[0].lengths[a_ids]), np.cumsum(known[1].lengths[b_ids]), a_start[first], b_start[first],
+            np.append(a_start[first][1:], len(a_ids)))
 
         def per_doc(values, weights=None):
             return np.bincount(values, weights, len(texts)).astype(np.int64)
 
         groups = per_doc(np.repeat(doc, a_runs)[a_last])
-        return [_lists(a_ids, per_doc(doc, a_runs)), _lists(b_ids, per_doc(doc, b_runs)),
-                _lists(np.diff(a_last, prepend=-1), groups), _lists(np.diff(b_last, prepend=-1), groups)]
+        return [_packed(a_ids, per_doc(doc, a_runs)), _packed(b_ids, per_doc(doc, b_runs)),
+                _packed(np.diff(a_last, prepend=-1), groups), _packed(np.diff(b_last, prepend=-1), groups)]
 
     return align
 
@@ -133,27 +168,23 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, id_col:
     """One row per row of ``docs``: its id and the groups that both tokenizers' tokens form.
 
     ``a_ids`` and ``b_ids`` hold the tokens of the byte-level and of the piece
-    file, ``a_sizes`` and ``b_sizes`` how many of them each group takes in turn.
+    file, ``a_sizes`` and ``b_sizes`` how many of them each group takes in turn, all as
+    little-endian 32-bit numbers (:func:`unpacked` reads them).
     """
     return map_texts(docs, text_col, {id_col: id_col}, ALIGNMENT, lambda: _file_aligner(byte_level_file, piece_file),
                      BATCH_BYTES)
 
 
-def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All values of a list column and the number per row."""
-    return column.flatten().to_numpy(), pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
-
-
 def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches of alignments in pieces of about ``BATCH_BYTES`` of ids."""
+    """Batches of alignments in pieces of about ``READ_BYTES`` of ids."""
     for batch in batches:
-        yield from pieces(batch, 8 * _flat(batch.column("a_ids"))[1], BATCH_BYTES)
+        yield from pieces(batch, 4 * unpacked(batch.column("a_ids"))[1], READ_BYTES)
 
 
 def linked_ids(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A id and B id of every link of a batch of alignments, and the number of links per row."""
     (a_ids, _), (b_ids, _), (a_sizes, n), (b_sizes, _) = (
-        _flat(batch.column(name)) for name in ("a_ids", "b_ids", "a_sizes", "b_sizes"))
+        unpacked(batch.column(name)) for name in ("a_ids", "b_ids", "a_sizes", "b_sizes"))
     return a_ids[np.cumsum(a_sizes) - 1], b_ids[np.cumsum(b_sizes) - 1], n
 
 

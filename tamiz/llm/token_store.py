@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamiz.llm import shared_files
-from tamiz.llm.batches import byte_slices, text_chunks
+from tamiz.llm.batches import bound_batches, byte_slices, text_chunks
 from tamiz.llm.vocabularies import byte_letters
 from tamiz.operators.ordering import running_sum
 from tamiz.session import work_folder
@@ -298,6 +298,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, id_col: str
     with ``digits`` binary digits, or more in shards with an id that needs them.
     The manifest has one row per shard: ``part``, ``shard``, ``path``, ``n_docs``, ``n_tokens``.
     """
+    bound_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     if by_id:
         rows = rows.repartitionByRange("id").sortWithinPartitions("id", "text")
