@@ -1,9 +1,9 @@
 """Spreadsheet workbooks (.xlsx): a folder of files read into one table.
 
 Each workbook is a zip of XML parts. Files are listed by Spark's binary-file
-source and decoded on the executors, one workbook per task, with the standard
-library only: the sheet named by the caller, or else the first sheet of the
-workbook, is read; its first row is the header. Columns are matched to the
+source and decoded on the executors, row by row, so a large sheet needs little
+memory. The sheet named by the caller, or else the first sheet of the workbook, is read;
+its first row is the header. Columns are matched to the
 declared schema by name (trimmed, any case); every value is read as text and
 cast to the declared type by Spark afterwards. Numbers that the spreadsheet
 shows as dates are read as ISO dates, with the time if they have one.
@@ -12,6 +12,15 @@ A workbook that lacks a required column fails the job with its path.
 
 from __future__ import annotations
 
+import datetime as dt
+import io
+import re
+import xml.etree.ElementTree as ET
+import zipfile
+from collections.abc import Callable, Iterator
+from itertools import islice
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,129 +30,155 @@ NS_REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 NS_PKG_REL = "http://schemas.openxmlformats.org/package/2006/relationships"
 
 
-def sheet_reader():
-    """A function (workbook bytes, sheet name or None) → (sheet name, rows of cell texts).
+def _tag(name: str) -> str:
+    return f"{{{NS_MAIN}}}{name}"
 
-    Built by a factory so that the function and its helpers travel to the
-    Python workers as one closure, with nothing to import there but the
-    standard library.
-    """
-    def _unescape(text: str) -> str:
-        """Undo the _xHHHH_ escapes spreadsheets use for characters XML cannot hold."""
-        import re
 
-        return re.sub(r"_x([0-9A-Fa-f]{4})_", lambda m: chr(int(m.group(1), 16)), text)
+def _unescape(text: str) -> str:
+    """Undo the _xHHHH_ escapes spreadsheets use for characters XML cannot hold."""
+    plain = re.sub(r"_x([0-9A-Fa-f]{4})_", lambda m: chr(int(m.group(1), 16)), text)
+    # Two escapes may stand for one character; half a pair is no character.
+    return plain if plain.isascii() else plain.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
+def _own_text(item: ET.Element) -> str:
+    """The text of a shared or inline string: of its runs, without notes on pronunciation."""
+    parts = [item, *item.iterfind(_tag("r"))]
+    return _unescape("".join(t.text or "" for part in parts for t in part.iterfind(_tag("t"))))
+
+
+def _date_styles(styles: ET.Element) -> set[str]:
+    """Numbers of the cell styles whose number format shows a day or a year."""
+    # Built-in formats with a date: 14 to 17 and 22.
+    dates = {"14", "15", "16", "17", "22"}
+    for custom in styles.iter(_tag("numFmt")):
+        # Quoted text, escaped characters and bracketed colours or locales are not part of the pattern.
+        pattern = re.sub(r'"[^"]*"|\\.|\[[^\]]*\]', "", custom.get("formatCode", ""))
+        if re.search("[dy]", pattern, re.IGNORECASE):
+            dates.add(custom.get("numFmtId"))
+    cell_styles = styles.find(_tag("cellXfs"))
+    return {str(i) for i, x in enumerate(() if cell_styles is None else cell_styles) if x.get("numFmtId") in dates}
+
 
-    def _date_styles(styles) -> set[str]:
-        """Numbers of the cell styles whose number format shows a day or a year."""
-        import re
+def iso_text(moment: dt.datetime) -> str:
+    """A date, with the time if it has one."""
+    return moment.date().isoformat() if moment.time() == dt.time() else moment.isoformat(" ")
 
-        # Built-in formats with a date: 14 to 17 and 22.
-        dates = {"14", "15", "16", "17", "22"}
-        for custom in styles.iter(f"{{{NS_MAIN}}}numFmt"):
-            # Quoted text, escaped characters and bracketed colours or locales are not part of the pattern.
-            pattern = re.sub(r'"[^"]*"|\\.|\[[^\]]*\]', "", custom.get("formatCode", ""))
-            if re.search("[dy]", pattern, re.IGNORECASE):
-                dates.add(custom.get("numFmtId"))
-        cell_styles = styles.find(f"{{{NS_MAIN}}}cellXfs")
-        return {str(i) for i, x in enumerate(() if cell_styles is None else cell_styles) if x.get("numFmtId") in dates}
 
-    def _date_text(days: float, from_1904: bool) -> str:
-        import datetime as dt
+def _column_index(ref: str) -> int:
+    n = 0
+    for ch in ref:
+        if not ch.isalpha():
+            break
+        n = n * 26 + (ord(ch.upper()) - 64)
+    return n - 1
 
+
+class Workbook:
+    """One .xlsx file, whose sheets are read row by row.
+
+    Held in memory are the packed bytes, the shared strings and one row. ``number_text`` and ``date_text`` say how
+    numbers, as stored, and moments become text.
+    """
+
+    def __init__(self, content: bytes, number_text: Callable[[str], str] = _unescape,
+                 date_text: Callable[[dt.datetime], str] = iso_text):
+        self._zip = zipfile.ZipFile(io.BytesIO(content))
+        self._number_text, self._date_text = number_text, date_text
+        names = set(self._zip.namelist())
+        book = ET.fromstring(self._zip.read("xl/workbook.xml"))
+        links = ET.fromstring(self._zip.read("xl/_rels/workbook.xml.rels"))
+        targets = {r.get("Id"): r.get("Target") for r in links.iter(f"{{{NS_PKG_REL}}}Relationship")}
+        self.sheets = {s.get("name"): targets.get(s.get(f"{{{NS_REL}}}id")) for s in book.iter(_tag("sheet"))}
+        if not self.sheets:
+            raise ValueError("workbook has no sheet")
+        settings = book.find(_tag("workbookPr"))
+        self._from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
+        self._dates = _date_styles(ET.fromstring(self._zip.read("xl/styles.xml"))) if "xl/styles.xml" in names else set()
+        self._shared = ([_own_text(item) for item in self._elements("xl/sharedStrings.xml", "si")]
+                        if "xl/sharedStrings.xml" in names else [])
+
+    def _elements(self, part: str, name: str) -> Iterator[ET.Element]:
+        """The elements ``name`` below the outermost ones of a part, each forgotten after its turn."""
+        with self._zip.open(part) as file:
+            open_elements: list[ET.Element] = []
+            for event, element in ET.iterparse(file, events=("start", "end")):
+                if event == "start":
+                    open_elements.append(element)
+                    continue
+                open_elements.pop()
+                if element.tag == _tag(name):
+                    yield element
+                    if open_elements:
+                        open_elements[-1].remove(element)
+
+    def _moment(self, days: float) -> dt.datetime:
         # The 1900 calendar counts a 29 February 1900, which never was, so earlier days are one further on.
-        start = dt.datetime(1904, 1, 1) if from_1904 else dt.datetime(1899, 12, 31 if days < 60 else 30)
-        moment = start + dt.timedelta(milliseconds=round(days * 86_400_000))
-        return moment.date().isoformat() if moment.time() == dt.time() else moment.isoformat(" ")
+        start = dt.datetime(1904, 1, 1) if self._from_1904 else dt.datetime(1899, 12, 31 if days < 60 else 30)
+        return start + dt.timedelta(milliseconds=round(days * 86_400_000))
 
-    def _cell_text(cell, shared: list[str], date_styles: set[str], from_1904: bool) -> str | None:
+    def _cell_text(self, cell: ET.Element) -> str | None:
         kind = cell.get("t")
         if kind == "inlineStr":
-            return _unescape("".join(t.text or "" for t in cell.iter(f"{{{NS_MAIN}}}t")))
-        v = cell.find(f"{{{NS_MAIN}}}v")
-        if v is None or v.text is None:
+            inline = cell.find(_tag("is"))
+            return None if inline is None else _own_text(inline)
+        value = cell.findtext(_tag("v"))
+        if not value:
             return None
         if kind == "s":
-            return shared[int(v.text)]
+            return self._shared[int(value)]
         if kind == "b":
-            return "TRUE" if v.text == "1" else "FALSE"
+            return "TRUE" if value == "1" else "FALSE"
+        if kind not in (None, "n"):
+            return _unescape(value)
         # Spreadsheets show no date for numbers outside the years 1900 to 9999.
-        if kind in (None, "n") and cell.get("s") in date_styles and 0 <= float(v.text) < 2_957_000:
-            return _date_text(float(v.text), from_1904)
-        return _unescape(v.text)
-
-    def _column_index(ref: str) -> int:
-        n = 0
-        for ch in ref:
-            if not ch.isalpha():
-                break
-            n = n * 26 + (ord(ch.upper()) - 64)
-        return n - 1
-
-    def read_sheet(content: bytes, sheet_name: str | None = None) -> tuple[str, list[list[str | None]]]:
-        """(sheet name, rows of cell texts) of one workbook; the named sheet, else the first."""
-        import io
-        import xml.etree.ElementTree as ET
-        import zipfile
-
-        with zipfile.ZipFile(io.BytesIO(content)) as z:
-            names = set(z.namelist())
-            book = ET.fromstring(z.read("xl/workbook.xml"))
-            sheets = [(s.get("name"), s.get(f"{{{NS_REL}}}id")) for s in book.iter(f"{{{NS_MAIN}}}sheet")]
-            if not sheets:
-                raise ValueError("workbook has no sheet")
-            chosen = sheets[0] if sheet_name is None else next((s for s in sheets if s[0] == sheet_name), None)
-            if chosen is None:
-                raise ValueError(f"no sheet named {sheet_name!r}; sheets are {[s[0] for s in sheets]}")
-            rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-            target = next(r.get("Target") for r in rels.iter(f"{{{NS_PKG_REL}}}Relationship") if r.get("Id") == chosen[1])
-            part = target.lstrip("/") if target.startswith("/") else f"xl/{target}"
-            shared: list[str] = []
-            if "xl/sharedStrings.xml" in names:
-                sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
-                for si in sst.iter(f"{{{NS_MAIN}}}si"):
-                    shared.append(_unescape("".join(t.text or "" for t in si.iter(f"{{{NS_MAIN}}}t"))))
-            date_styles = _date_styles(ET.fromstring(z.read("xl/styles.xml"))) if "xl/styles.xml" in names else set()
-            settings = book.find(f"{{{NS_MAIN}}}workbookPr")
-            from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
-            sheet = ET.fromstring(z.read(part))
-        rows: list[list[str | None]] = []
-        for row in sheet.iter(f"{{{NS_MAIN}}}row"):
+        if cell.get("s") in self._dates and 0 <= float(value) < 2_957_000:
+            return self._date_text(self._moment(float(value)))
+        return self._number_text(value)
+
+    def rows(self, sheet: str) -> Iterator[tuple[int, list[str | None]]]:
+        """Number and cell texts of every stored row of a sheet. Rows that were left out have no entry."""
+        target = self.sheets[sheet]
+        if not target:
+            raise ValueError(f"sheet {sheet!r} has no content")
+        number = 0
+        for row in self._elements(target.lstrip("/") if target.startswith("/") else f"xl/{target}", "row"):
+            number = int(row.get("r", number + 1))
             values: list[str | None] = []
-            for i, cell in enumerate(row.iter(f"{{{NS_MAIN}}}c")):
-                col = _column_index(cell.get("r", "")) if cell.get("r") else i
-                while len(values) < col:
-                    values.append(None)
-                values.append(_cell_text(cell, shared, date_styles, from_1904))
-            rows.append(values)
-        return chosen[0], rows
+            for i, cell in enumerate(row.iterfind(_tag("c"))):
+                column = _column_index(cell.get("r", "")) if cell.get("r") else i
+                values += [None] * (column - len(values))
+                values.append(self._cell_text(cell))
+            yield number, values
+
 
-    return read_sheet
+#: Rows that a task hands over at once.
+ROWS_AT_ONCE = 10_000
 
 
 def _decoder(columns: list[str], required: list[str], sheet_name: str | None):
-    read_sheet = sheet_reader()
+    def frames(path: str, content: bytes) -> Iterator[pd.DataFrame]:
+        book = Workbook(content)
+        sheet = sheet_name if sheet_name is not None else next(iter(book.sheets))
+        if sheet not in book.sheets:
+            raise ValueError(f"no sheet named {sheet!r}; sheets are {list(book.sheets)}")
+        rows = (values for _, values in book.rows(sheet))
+        header = [(h or "").strip().lower() for h in next(rows, [])]
+        missing = [c for c in required if c.lower() not in header]
+        if missing:
+            raise ValueError(f"missing required columns {missing}")
+        places = [header.index(c.lower()) if c.lower() in header else None for c in columns]
+        while some := list(islice(rows, ROWS_AT_ONCE)):
+            yield pd.DataFrame([[r[p] if p is not None and p < len(r) else None for p in places] + [path, sheet]
+                                for r in some], columns=[*columns, "source_path", "sheet_name"], dtype=object)
 
     def run(batches):
-        import pandas as pd
-
         for b in batches:
             for path, content in zip(b["path"], b["content"]):
                 try:
-                    sheet, rows = read_sheet(bytes(content), sheet_name)
+                    yield from frames(path, bytes(content))
                 except (KeyError, ValueError) as exc:
                     raise ValueError(f"{path}: {exc}") from exc
-                header = [(h or "").strip().lower() for h in (rows[0] if rows else [])]
-                missing = [c for c in required if c.lower() not in header]
-                if missing:
-                    raise ValueError(f"{path}: missing required columns {missing}")
-                pos = {c: header.index(c.lower()) if c.lower() in header else None for c in columns}
-                data = {c: [r[p] if p is not None and p < len(r) else None for r in rows[1:]]
-                        for c, p in pos.items()}
-                frame = pd.DataFrame(data, columns=columns)
-                frame["source_path"] = path
-                frame["sheet_name"] = sheet
-                yield frame
     return run
 
 
