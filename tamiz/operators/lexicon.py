@@ -7,7 +7,8 @@ text and category, how many distinct active terms occur as substrings.
 Matching is a native expression: the active terms of each category are
 inlined as literals (a sum of ``contains`` tests, which stays inside
 whole-stage code generation), so the text table is never shuffled or joined.
-A category with more terms becomes one constant array that is searched per text.
+A category with more terms becomes one constant array that is searched per text,
+and a large one an automaton that reads each text once for all terms.
 """
 
 from __future__ import annotations
@@ -19,11 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tamiz.functions.text import strip_text
+from tamiz.operators.term_matching import terms_found
 from tamiz.profile import DEFAULT_PROFILE, Profile
 
 # Above this many terms per category the count uses one higher-order function
 # instead of one expression per term, to keep generated code small.
 MAX_EXPANDED_TERMS = 24
+# Above this many terms, testing them one by one takes longer than passing the texts through Python once.
+MAX_TESTED_TERMS = 200
 
 CATEGORIES = ("risk", "positive_safe", "negation_safe", "generic_safe")
 
@@ -87,6 +91,8 @@ def count_terms(text: Column, terms: list[str]) -> Column:
     if len(terms) <= MAX_EXPANDED_TERMS:
         hits = [F.when(F.contains(text, F.lit(t)), 1).otherwise(0) for t in terms]
         return reduce(lambda a, b: a + b, hits).cast("int")
+    if len(terms) > MAX_TESTED_TERMS:
+        return F.coalesce(F.size(terms_found(text, terms)), F.lit(0))
     arr = terms_array(terms)
     return F.size(F.filter(arr, lambda t: F.contains(text, t))).cast("int")
 
@@ -98,6 +104,8 @@ def any_term(text: Column, terms: list[str]) -> Column:
         return F.lit(False)
     if len(terms) <= MAX_EXPANDED_TERMS:
         return reduce(lambda a, b: a | b, [F.contains(text, F.lit(t)) for t in terms])
+    if len(terms) > MAX_TESTED_TERMS:
+        return F.size(terms_found(text, terms)) > 0
     arr = terms_array(terms)
     return F.exists(arr, lambda t: F.contains(text, t))
 
@@ -144,7 +152,11 @@ def term_hit_counts(active: DataFrame, uploads_clean: DataFrame, posts_prepared:
     """
     def hits(text: Column) -> Column:
         def of(category: str) -> Column:
-            present = F.filter(terms_array(list(dict.fromkeys(terms[category]))), lambda t: F.contains(text, t))
+            wanted = list(dict.fromkeys(terms[category]))
+            if len(wanted) > MAX_TESTED_TERMS:
+                present = F.transform(terms_found(text, wanted), lambda n: F.element_at(terms_array(wanted), n + 1))
+            else:
+                present = F.filter(terms_array(wanted), lambda t: F.contains(text, t))
             return F.transform(present, lambda t: F.struct(F.lit(category).alias("category"), t.alias("term")))
 
         found = [of(category) for category in terms]
