@@ -12,7 +12,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import functions as F
 
-from tamiz.llm import components, exact_dedup, simhash
+from tamiz.llm import exact_dedup, simhash
+from tamiz.operators import components
 
 ODD_TEXTS = [(1, "a  b"), (2, "a\tb"), (3, None), (4, ""), (5, " "), (6, "  \n"), (7, "a b "), (8, "É b"),
              (9, "É b"), (10, "a b"), (10, "a b"), (None, "a b"), (11, "word " * 60_000), (12, "word  " * 60_000)]
