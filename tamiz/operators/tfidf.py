@@ -65,7 +65,11 @@ def fit_vocabulary(texts: DataFrame, text_col: str = "clean_text", min_df: int =
     """
     n_docs = texts.count()
     per_doc = texts.select(F.explode(F.array_distinct(terms_of(text_col, ngram_max))).alias("term"))
-    df_ = per_doc.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    return vocabulary_of(per_doc.groupBy("term").agg(F.count(F.lit(1)).alias("df")), n_docs, min_df, max_df)
+
+
+def vocabulary_of(df_: DataFrame, n_docs: int, min_df: int = 2, max_df: float | int = 0.95) -> Vocabulary:
+    """The vocabulary for document frequencies ``(term, df)`` counted over ``n_docs`` rows."""
     if isinstance(max_df, float):
         frac = Fraction(str(max_df))
         keep = (F.col("df") >= min_df) & (F.col("df") * frac.denominator <= F.lit(frac.numerator * n_docs))

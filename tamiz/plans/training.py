@@ -16,10 +16,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tamiz.operators import embeddings, features, metrics, models, sampling, svd, tfidf
+from tamiz.operators import embeddings, features, metrics, models, sampling, svd, tfidf, tuning
 from tamiz.plans.features_jobs import FeatureSet, feature_set, scaled_lexical
 from tamiz.plans.intake import ingest_labelled_corpus, prepared_posts, split_posts
-from tamiz.plans.text_jobs import lemmatize
+from tamiz.plans.text_jobs import active_lexicon, lemmatize
 from tamiz.session import cut_lineage, work_folder
 from tamiz.sources.tables import read_table
 
@@ -146,7 +146,7 @@ def train_calibrated_svm(spark: SparkSession, folder: str, c: float = 1.0, k: in
 
 
 def train_random_forest(spark: SparkSession, folder: str, k: int = 10, trees: int = 200, depth: int = 10,
-                        seed: int = 42, output: str | None = None) -> DataFrame:
+                        seed: int = 42, output: str | None = None, min_leaf: int = 1) -> DataFrame:
     """Balanced random forest on rank-k SVD coordinates plus scaled lexical features."""
     fs = feature_set(spark, folder)
     train_ids = fs.posts.filter(F.col("split") == "train").select("post_id")
@@ -157,23 +157,34 @@ def train_random_forest(spark: SparkSession, folder: str, k: int = 10, trees: in
     vectors, stats = _lexical_vectors(fs, coords, k)
     data = cut_lineage(vectors)
     train = _with_balanced_weights(data.filter(F.col("split") == "train"))
-    model = models.fit_forest(train, trees, depth, weight_col="weight", seed=seed)
+    model = models.fit_forest(train, trees, depth, min_leaf, "weight", seed)
     out = output or work_folder(spark, "train_random_forest")
     model.write().save(f"{out}/model")
     _save(fs, out, "forest", stats, components=model_svd.components)
     return _score_val(model, data)
 
 
-def train_lemma_logreg(spark: SparkSession, folder: str, c: float = 10.0, balanced: bool = False,
+def lemma_posts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The split posts with lemmas as their text, and the form dictionary."""
+    posts = split_posts(spark, folder)
+    forms = read_table(spark, folder, "lemma_forms")
+    lem = lemmatize(posts, forms, "post_id")
+    return posts.join(lem, "post_id").select("post_id", F.col("lemma_text").alias("clean_text"), "label", "split"), forms
+
+
+def train_lemma_logreg(spark: SparkSession, folder: str, c: float | None = 10.0, balanced: bool = False,
                        output: str | None = None) -> DataFrame:
     """The hybrid model on lemmatised text; the lexical features see lemmas too.
 
-    C and weighting default to the values the hybrid grid selects on this task.
+    C and weighting default to the values the hybrid grid selects on this task. With ``c`` None they are chosen anew,
+    by the best mean AUC over five folds of the training rows, which takes 40 more fits.
     """
-    posts = split_posts(spark, folder)
-    forms = read_table(spark, folder, "lemma_forms")
-    lem = lemmatize(posts, forms, "post_id")
-    text = posts.join(lem, "post_id").select("post_id", F.col("lemma_text").alias("clean_text"), "label", "split")
+    text, forms = lemma_posts(spark, folder)
+    if c is None:
+        text = cut_lineage(text)
+        rows = text.filter(F.col("split") == "train").join(_training_folds(spark, folder, 5, 42), "post_id")
+        found = tuning.cross_validate({"lemma": rows}, active_lexicon(spark, folder)[1])
+        c, balanced = tuning.LOGREG_GRID[tuning.best_candidates(found)["lemma"]]
     return train_hybrid_logreg(spark, folder, c, balanced, output or work_folder(spark, "train_lemma_logreg"), text,
                                forms)
 
