@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamiz.functions.text import strip_text, word_count
-from tamiz.operators import metrics, scores
+from tamiz.operators import calibration, metrics, scores
 from tamiz.plans.intake import POSTS_TEXT, prepared_posts, split_posts
 from tamiz.profile import DEFAULT_PROFILE, Profile
 from tamiz.session import cut_lineage, work_folder
@@ -46,6 +46,12 @@ def roc_auc_job(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.roc_auc(scored_posts(spark, folder), BY_MODEL)
 
 
+def calibrate_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model, ranges of its probability with the share of posts in them that are really positive."""
+    return calibration.calibration_steps(scored_posts(spark, folder), BY_MODEL).select(
+        *BY_MODEL, "low", "high", "n", "n_pos", "calibrated")
+
+
 def threshold_search_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per model, confusion counts and accuracy at 91 cut-offs and the best one."""
     return metrics.threshold_search(scored_posts(spark, folder), BY_MODEL)
