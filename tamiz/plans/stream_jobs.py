@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tamiz.plans.text_jobs import active_lexicon
 from tamiz.session import work_folder
 from tamiz.sources.tables import read_table, table_path
-from tamiz.streaming import uploads
+from tamiz.streaming import episodes, uploads
 
 
 def ingest_uploads_stream(spark: SparkSession, folder: str, output: str | None = None,
@@ -37,3 +37,15 @@ def score_uploads_stream(spark: SparkSession, folder: str, output: str | None =
                               read_table(spark, folder, "upload_batches"), terms, max_files_per_trigger)
     q.awaitTermination()
     return uploads.read_scored(spark, f"{out}/table")
+
+
+def track_author_episodes(spark: SparkSession, folder: str, output: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stretches of flagged posts per author, with pauses of at most 14 days, kept by a stream."""
+    out = output or work_folder(spark, "track_author_episodes")
+    schema = read_table(spark, folder, "uploads").schema
+    _, terms = active_lexicon(spark, folder)
+    q = episodes.start_episodes(spark, table_path(folder, "uploads"), f"{out}/table", f"{out}/checkpoint", schema,
+                                read_table(spark, folder, "upload_batches"), terms, max_files_per_trigger)
+    q.awaitTermination()
+    return episodes.read_episodes(spark, f"{out}/table")

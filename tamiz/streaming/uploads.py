@@ -54,8 +54,9 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _run(stream: DataFrame, write_batch, checkpoint: str, available_now: bool,
-         processing_time: str | None) -> StreamingQuery:
+def run_batches(stream: DataFrame, write_batch, checkpoint: str, available_now: bool,
+                processing_time: str | None) -> StreamingQuery:
+    """Start a stream that hands each micro-batch to ``write_batch``."""
     spark = stream.sparkSession
     # The key state grows with the distinct row ids, so unless the session chose
     # a state store, it is kept in RocksDB (on local disk, spilled from memory)
@@ -94,7 +95,7 @@ def start_ingest(spark: SparkSession, source: str, table: str, checkpoint: str,
         finally:
             batch.unpersist()
 
-    return _run(keyed, write_batch, checkpoint, available_now, processing_time)
+    return run_batches(keyed, write_batch, checkpoint, available_now, processing_time)
 
 
 def start_scoring(spark: SparkSession, source: str, table: str, checkpoint: str, schema, batches: DataFrame,
@@ -113,7 +114,7 @@ def start_scoring(spark: SparkSession, source: str, table: str, checkpoint: str,
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.select(*SCORED_COLUMNS).dropDuplicates(["row_id"]).write.mode("overwrite").parquet(f"{table}/scored/micro_batch={batch_id}")
 
-    return _run(scored, write_batch, checkpoint, available_now, processing_time)
+    return run_batches(scored, write_batch, checkpoint, available_now, processing_time)
 
 
 def read_clean(spark: SparkSession, table: str) -> DataFrame:
