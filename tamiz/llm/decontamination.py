@@ -38,7 +38,7 @@ from tamiz.operators.ordering import running_sum
 from tamiz.session import work_folder
 
 #: Characters of benchmark text that a task holds at once.
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 8_000_000
 #: Bytes of documents that a task gathers before it passes them through the blocks.
 GATHERED_BYTES = 32 << 20
 MATCH = StructType([StructField("item_id", StringType()), StructField("item_word", LongType()),
@@ -46,21 +46,36 @@ MATCH = StructType([StructField("item_id", StringType()), StructField("item_word
 
 
 class BenchmarkBlock:
-    """Windows of some benchmark items, as rows of word numbers padded to the window's length."""
+    """Windows of some benchmark items, as rows of word numbers padded to the window's length.
+
+    All items lie behind one another in ``at_place``: the window that starts at each word, or -1 near an item's end.
+    """
 
     def __init__(self, items: list[tuple[str, str]], window: int):
         self.window = window
         self.vocabulary: dict[bytes, int] = {}
-        places: dict[tuple, list] = {}
-        for item, text in items:
-            numbers = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words_of(text.encode())]
-            for start in range(max(1, len(numbers) - window + 1) if numbers else 0):
-                places.setdefault(tuple(numbers[start:start + window]), []).append((item, start))
-        self.places = list(places.values())
-        self.lengths = np.array([len(w) for w in places], np.int64)
-        self.rows = np.zeros((len(places), window), ">u4")
-        for k, numbers in enumerate(places):
-            self.rows[k, :len(numbers)] = numbers
+        number = self.vocabulary
+        words = [np.array([number.setdefault(w, len(number) + 1) for w in words_of(text.encode())], ">u4") for _, text in items]
+        sizes = np.array([len(w) for w in words], np.int64)
+        self.names = [item for item, _ in items]
+        # Each item is followed by zeros, which fill up the window of an item shorter than that.
+        self.starts = np.concatenate([[0], np.cumsum(sizes + window)])
+        numbers = np.zeros(self.starts[-1] + window, ">u4")
+        for start, own in zip(self.starts, words):
+            numbers[start:start + len(own)] = own
+        windows = np.maximum(sizes - window + 1, sizes > 0)
+        places = _spans(self.starts[:-1], windows)
+        keys, which = np.unique(self._keys(numbers[places[:, None] + np.arange(window)]), return_inverse=True)
+        self.rows = keys.view(">u4").reshape(-1, window)
+        self.lengths = (self.rows > 0).sum(axis=1)
+        self.at_place = np.full(self.starts[-1] + 1, -1, np.int32)
+        self.at_place[places] = which
+        # The places of every window, grouped by item.
+        order = np.argsort(which, kind="stable")
+        self.places, which, item = places[order], which[order], np.repeat(np.arange(len(items)), windows)[order]
+        first = np.flatnonzero(np.diff(which, prepend=-1) | np.diff(item, prepend=-1))
+        self.group_items, self.group_starts = item[first], np.append(first, len(which))
+        self.groups = np.searchsorted(which[first], np.arange(len(keys) + 1))
 
     def _keys(self, rows: np.ndarray) -> np.ndarray:
         # Big-endian numbers side by side compare like the word sequences themselves.
@@ -87,12 +102,30 @@ class BenchmarkBlock:
         last[np.arange(self.window)[None] >= self.lengths[:, None]] = 0xFFFFFFFF
         first = np.searchsorted(suffixes, self._keys(self.rows), "left")
         count = np.searchsorted(suffixes, self._keys(last), "right") - first
-        window = np.repeat(np.arange(len(count)), count)
-        inside = np.arange(len(window)) - np.repeat(np.cumsum(count) - count, count)
-        return at[order[first[window] + inside]], window
+        return at[order[_spans(first, count)]], np.repeat(np.arange(len(count)), count)
+
+    def _longest(self, whole: np.ndarray, at: int, places: np.ndarray) -> tuple[int, int, int]:
+        """The longest match that has its window at ``at`` and at one of ``places``: its place, position and windows.
+
+        ``whole`` holds the full-length window at each position, or -2.
+        """
+        n = 1
+        while len(places) > 1:
+            on = places[self.at_place[places + n] == whole[at + n]]
+            if not len(on):
+                break
+            places, n = on, n + 1
+        place = int(places[0])
+        n += _equal(self.at_place[place + n:], whole[at + n:])
+        back = _equal(self.at_place[:place][::-1], whole[:at][::-1])
+        return place - back, at - back, n + back
 
     def matches(self, texts: list[bytes]) -> tuple[list[int], list[list[tuple]]]:
-        """Per text its number of words and its longest matches (item, item_word, doc_word, n_words)."""
+        """Per text its number of words and its longest matches (item, item_word, doc_word, n_words).
+
+        For each item, a match is the longest one around the first window that no earlier match covers. Every
+        occurrence of a window thus lies inside a match, and repeated words don't pair all their places.
+        """
         number = self.vocabulary.get
         split = [words_of(t) for t in texts]
         sizes = [len(w) for w in split]
@@ -101,23 +134,44 @@ class BenchmarkBlock:
         for start, words in zip(starts, split):
             numbers[start:start + len(words)] = [number(w, 0) for w in words]
         at, window = self.occurrences(numbers)
+        whole = np.full(len(numbers) + 1, -2, np.int64)
+        full = self.lengths[window] == self.window
+        whole[at[full]] = window[full]
         found: list[list[tuple]] = [[] for _ in texts]
-        doc = np.searchsorted(starts, at, "right") - 1
-        runs: dict[tuple, list[list[int]]] = {}
-        for k in np.argsort(at, kind="stable").tolist():
-            d, w = int(doc[k]), int(window[k])
-            place, length = int(at[k] - starts[d]), int(self.lengths[w])
-            for item, start in self.places[w]:
-                run = runs.setdefault((d, item, place - start), [])
-                if run and place == run[-1][1] - length + 1:
-                    run[-1][1] = place + length
-                else:
-                    run.append([place, place + length])
-        for (d, item, shift), spans in runs.items():
-            found[d] += [(item, a - shift, a, b - a) for a, b in spans]
+        covered: dict[int, int] = {}  # per item the end of its last match; positions only rise
+        order = np.argsort(at, kind="stable")
+        for place, w in zip(at[order].tolist(), window[order].tolist()):
+            length = int(self.lengths[w])
+            for group in range(self.groups[w], self.groups[w + 1]):
+                item = int(self.group_items[group])
+                if covered.get(item, 0) >= place + length:
+                    continue
+                source, begin, n = self.places[self.group_starts[group]], place, 1
+                if length == self.window:
+                    source, begin, n = self._longest(
+                        whole, place, self.places[self.group_starts[group]:self.group_starts[group + 1]])
+                covered[item] = begin + n - 1 + length
+                doc = int(np.searchsorted(starts, place, "right")) - 1
+                found[doc].append((self.names[item], int(source - self.starts[item]), int(begin - starts[doc]), n - 1 + length))
         return sizes, found
 
 
+def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All numbers of the spans, one span after the other."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(int(lengths.sum()))
+
+
+def _equal(a: np.ndarray, b: np.ndarray) -> int:
+    """How many first values of two arrays agree, looked up in steps that grow."""
+    n, step = 0, 16
+    while True:
+        size = min(step, len(a) - n, len(b) - n)
+        differs = np.flatnonzero(a[n:n + size] != b[n:n + size])
+        if len(differs) or not size:
+            return n + int(differs[0] if len(differs) else 0)
+        n, step = n + size, 4 * step
+
+
 def benchmark_blocks(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text",
                      window: int = 13) -> list[str]:
     """Write the benchmark in blocks and return their files.

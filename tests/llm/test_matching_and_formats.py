@@ -62,6 +62,20 @@ def test_overlap_matches_brute_force_in_one_or_many_blocks(spark, documents, mon
     assert {r.doc_id for r in clean.collect()} == {i for i, (n, h, _) in want.items() if not (h and 20 * h >= n)}
 
 
+def test_repeated_words_and_lines_give_one_match_each_time():
+    words, lines = "the " * 5000, "one two three four\n" * 1000
+    block = decontamination.BenchmarkBlock([("words", words), ("lines", lines), ("short", "two three")], 13)
+    sizes, found = block.matches([words.encode(), f"x {lines} x {lines}".encode(), b"", b"so two three"])
+    assert sizes == [5000, 8002, 0, 3] and found[0] == [("words", 0, 0, 5000)] and found[3] == [("short", 0, 1, 2)]
+    assert [m for m in found[1] if m[0] == "lines"] == [("lines", 0, 1, 4000), ("lines", 0, 4002, 4000)]
+    assert len([m for m in found[1] if m[0] == "short"]) == 2000
+
+
+def test_a_match_reaches_back_before_the_window_that_found_it():
+    block = decontamination.BenchmarkBlock([("i", "a b c x b c d e")], 2)
+    assert block.matches([b"a b c d e"])[1] == [[("i", 0, 0, 3), ("i", 4, 1, 4)]]
+
+
 def test_many_blocks_pass_through_one_step_each_from_its_own_file(spark, documents, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_CHARS", 10)
     benchmark = spark.createDataFrame([(i, f"item number {i}") for i in range(9)], "item_id long, text string")
@@ -237,6 +251,13 @@ def test_mixture_reaches_its_weights_and_repeats(spark):
     assert 1 - copies.count() / 28_000 == pytest.approx(np.exp(-rate), rel=0.04)
 
 
+def test_rows_without_an_id_decide_alone(spark):
+    docs = spark.range(3000).select(F.lit(None).cast("long").alias("doc_id"), F.col("id").cast("string").alias("text"),
+                                    F.lit("s").alias("source"), F.create_map(F.lit("k"), "id").alias("more"))
+    copies = mixing.mix_sources(docs, spark.createDataFrame([("s", 1.0)], "source string, rate double")).groupBy("text").count()
+    assert 1 - copies.count() / 3000 == pytest.approx(np.exp(-1), rel=0.1)
+
+
 def test_mixing_nothing(spark, documents):
     empty = documents([(1, "x")]).filter("doc_id < 0")
     sizes = mixing.source_sizes(empty)
