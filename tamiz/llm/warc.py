@@ -140,7 +140,9 @@ def read_records(index: DataFrame) -> DataFrame:
     payload as read; for revisits, which have none, as their headers state them) and ``payload`` (NULL for revisits).
     """
     block = F.floor(F.col("offset") / SPLIT_BYTES)
-    rows = index.select("path", "offset", "length").repartition("path", block).sortWithinPartitions("path", "offset")
+    # The index is narrow, so Spark can't tell from its size how much there is to read.
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // SPLIT_BYTES
+    rows = index.select("path", "offset", "length").repartition(tasks, "path", block).sortWithinPartitions("path", "offset")
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
                         ("refers_to", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                         ("payload", pa.binary())])
