@@ -9,7 +9,8 @@ and a rerun gives the same copies. The copies are then dealt over all partitions
 and ordered inside them by another hash, which shuffles the mixture globally.
 
 Everything is a DataFrame operation. NULL is a source of its own. Rows repeated
-with one id get the same number of copies each. Texts that are NULL or empty
+with one id get the same number of copies each; rows with a NULL id decide by
+all their columns. Texts that are NULL or empty
 weigh nothing but are drawn like the others. An empty table stays empty.
 """
 
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, VariantType
 
 from tamiz.llm.batches import free_name
 from tamiz.session import cut_lineage
@@ -77,12 +79,14 @@ def mix_sources(docs: DataFrame, rates: DataFrame, id_col: str = "doc_id", sourc
         F.col("source").alias(source), _distribution(F.col("rate")).alias(below)))
     if rates.count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
+    key = F.when(F.col(id_col).isNotNull(), F.xxhash64(id_col)).otherwise(
+        F.xxhash64(*[f.name for f in docs.schema if not isinstance(f.dataType, (MapType, VariantType))]))
     # 52 bits of the hash as a number strictly between 0 and 1.
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 12) + 0.5) / F.lit(float(1 << 52))
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 12) + 0.5) / F.lit(float(1 << 52))
     copies = F.size(F.filter(F.col(below), lambda p: p < uniform))
     drawn = docs.join(rates, docs[source_col].eqNullSafe(F.col(source))).withColumn(
         copy, F.explode(F.sequence(F.lit(0), copies))).filter(F.col(copy) < copies)
-    place = F.xxhash64(F.lit(seed + 1), F.col(id_col), F.col(copy))
-    order = F.xxhash64(F.lit(seed + 2), F.col(id_col), F.col(copy))
+    place = F.xxhash64(F.lit(seed + 1), key, F.col(copy))
+    order = F.xxhash64(F.lit(seed + 2), key, F.col(copy))
     mixed = drawn.repartition(place).sortWithinPartitions(order)
     return mixed.select(*docs.columns, *([F.col(copy).alias(copy_col)] if copy_col else []))
