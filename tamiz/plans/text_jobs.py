@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tamiz.functions import decisions
 from tamiz.functions import text as T
-from tamiz.operators import features, lexicon, tfidf
+from tamiz.operators import features, lexicon, term_suggestions, tfidf
 from tamiz.operators.corpus import drop_invalid_text
 from tamiz.plans.intake import POSTS_TEXT, UPLOADS_TEXT, prepared_posts
 from tamiz.profile import DEFAULT_PROFILE, Profile
-from tamiz.session import work_folder
+from tamiz.session import cut_lineage, work_folder
 from tamiz.sources.tables import read_table
 
 LEMMA_BROADCAST_MAX_ROWS = 5_000_000
@@ -186,3 +186,14 @@ def term_hit_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     up = drop_invalid_text(read_table(spark, folder, "uploads"), UPLOADS_TEXT).select(
         "row_id", T.clean_text(UPLOADS_TEXT).alias("clean_text"))
     return lexicon.term_hit_counts(active, up, prepared_posts(spark, folder, keep=()), terms)
+
+
+def suggest_risk_terms(spark: SparkSession, folder: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Words and word pairs typical of positive posts that the lexicon misses, with the uploads each would newly match."""
+    risk = active_lexicon(spark, folder)[1].get(profile.risk_category, [])
+    missed = ~lexicon.any_term(F.col("clean_text"), risk)
+    posts = prepared_posts(spark, folder).select("clean_text", "label").filter(missed).distinct()
+    uploads = drop_invalid_text(read_table(spark, folder, "uploads"), UPLOADS_TEXT).select(
+        "row_id", T.clean_text(UPLOADS_TEXT).alias("clean_text")).filter(missed).distinct()
+    terms = cut_lineage(term_suggestions.typical_terms(cut_lineage(posts)))
+    return term_suggestions.count_texts_with(terms, uploads).select("term", "n_pos", "n_neg", "g2", "n_new")
