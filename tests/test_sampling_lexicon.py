@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tamiz.operators import lexicon, sampling
 
@@ -87,3 +88,16 @@ def test_keyword_score(spark, active):
     df = spark.createDataFrame([(1, "Quiero VOMITAR"), (2, "hola"), (3, None)], "id int, t string")
     got = {r.id: (r.label, r.risk_score) for r in lexicon.keyword_score(df, "t", terms["risk"]).collect()}
     assert got == {1: ("anorexia", 0.92), 2: ("control", 0.08), 3: ("control", 0.08)}
+
+
+def test_a_filter_works_a_text_out_once_not_once_per_term(spark):
+    from tamiz.functions.text import clean_text
+    from tamiz.plans.text_jobs import gate_flags
+
+    terms = {"risk": [f"riesgo{n}" for n in range(30)], "positive_safe": ["calma"]}
+    rows = spark.createDataFrame([(1, "CALMA"), (2, "calma, riesgo7"), (3, "nada"), (4, None)], "id int, raw string")
+    flagged = gate_flags(rows.select("id", clean_text("raw").alias("clean_text")), terms)
+    open_rows = flagged.filter(~F.col("gated")).select("id", "has_risk")
+    assert sorted(map(tuple, open_rows.collect())) == [(2, True), (3, False), (4, False)]
+    plan = open_rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "Contains(lambda" in plan and "Contains(trim" not in plan
