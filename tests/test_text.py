@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from tamiz.functions.text import (clean_text, is_invalid_text, normalize_whitespace, remove_mentions, remove_urls,
                                   repair_mojibake, strip_text)
+from tamiz.operators import tfidf
 
 
 # Made-up post texts and what is left of them: blanks, null words, URLs, mentions, mojibake, emoji, odd spaces.
@@ -97,3 +98,12 @@ def test_clean_text_property(spark, texts):
 def test_no_python_udf_in_cleaning(odd_frame):
     plan = odd_frame.select(clean_text("t"))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_terms_are_counted_in_tasks_sized_by_rows(spark, monkeypatch):
+    monkeypatch.setattr(tfidf, "ROWS_PER_TASK", 10)
+    texts = spark.range(100).selectExpr("id", "'una casa una' AS clean_text")
+    counted = tfidf.term_frequencies(texts, "id")
+    assert counted.rdd.getNumPartitions() == 11
+    assert counted.filter("id = 7").orderBy("term").select("term", "tf").collect() == [
+        ("casa", 1), ("casa una", 1), ("una", 2), ("una casa", 1)]
