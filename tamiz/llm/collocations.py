@@ -37,7 +37,7 @@ from pyspark.sql.window import Window
 from tamiz.llm.batches import bound_batches, text_chunks
 from tamiz.llm.lookups import look_up, write_lookup
 from tamiz.operators.ordering import exact_rank
-from tamiz.session import work_folder
+from tamiz.session import cut_lineage, work_folder
 
 #: Bytes of text parsed together, and word numbers counted together.
 PARSED_BYTES = 4 << 20
@@ -159,7 +159,8 @@ def count_neighbours(numbers: DataFrame, levels: list[list[list[str]]]) -> DataF
 
 def _numbered(counts: DataFrame, order: list[str]) -> DataFrame:
     """``counts`` with ``id``: from 0, by falling frequency."""
-    ranked = exact_rank(counts, [], [F.col("n").desc(), *order], "id")
+    # Ranking reads its rows twice; the few frequent ones are kept, so that all others are added up once.
+    ranked = exact_rank(cut_lineage(counts), [], [F.col("n").desc(), *order], "id")
     return ranked.withColumn("id", F.col("id") - 1)
 
 
